@@ -28,7 +28,7 @@ def _norm(v):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (list, dict, str)):
+    if getattr(v, "ndim", 0) == 0 and hasattr(v, "item") and not isinstance(v, (list, dict, str)):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
