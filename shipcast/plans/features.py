@@ -11,6 +11,7 @@ from shipcast.operators import calendar as K
 from shipcast.operators import features as FE
 from shipcast.operators.rollup import validate_weekly
 from shipcast.plans.shipments import WEEKLY_PANEL_SQL, weekly_panel
+from shipcast.sources.sinks import input_version, staged
 from shipcast.sources.tables import read_table
 
 SPLIT_DATE = "2025-01-01"
@@ -22,9 +23,12 @@ def holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_for(spark: SparkSession, data_dir: str, target: str = "total_qty",
               spec: FE.FeatureSpec | None = None) -> DataFrame:
-    """Model frame for ``target`` with the default features, from the weekly panel."""
+    """Model frame for ``target`` from the weekly panel, stored once per input version and reused."""
     spec = spec or FE.FeatureSpec(target=target)
-    return FE.model_frame(weekly_panel(spark, data_dir), holidays(spark, data_dir), spec)
+    inputs = (input_version(spark, f"{data_dir.rstrip('/')}/shipment_lines.parquet"),
+              input_version(spark, f"{data_dir.rstrip('/')}/holiday_calendar.parquet"), spec)
+    return staged(spark, f"model_frame_{target}", inputs,
+                  lambda: FE.model_frame(weekly_panel(spark, data_dir), holidays(spark, data_dir), spec))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

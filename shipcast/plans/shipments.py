@@ -11,7 +11,7 @@ from shipcast.operators import clean as C
 from shipcast.operators import rollup as R
 from shipcast.operators.features import zero_filled_panel
 from shipcast.session import run_folder
-from shipcast.sources.sinks import write_and_reload
+from shipcast.sources.sinks import input_version, staged, write_and_reload
 from shipcast.sources.tables import read_table
 
 
@@ -19,14 +19,20 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shipment_lines")
 
 
+def _lines_version(spark: SparkSession, data_dir: str) -> tuple:
+    return input_version(spark, f"{data_dir.rstrip('/')}/shipment_lines.parquet")
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, canonical, de-duplicated shipment lines (lazy, nothing written)."""
-    return C.clean_lines(raw_lines(spark, data_dir))
+    """Typed, canonical, de-duplicated shipment lines, stored once per input version and reused."""
+    return staged(spark, "clean_lines", _lines_version(spark, data_dir),
+                  lambda: C.clean_lines(raw_lines(spark, data_dir)))
 
 
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monday-start weekly totals per series (lazy, nothing written)."""
-    return R.weekly_panel(clean_lines(spark, data_dir))
+    """Monday-start weekly totals per series, stored once per input version and reused."""
+    return staged(spark, "weekly_panel", _lines_version(spark, data_dir),
+                  lambda: R.weekly_panel(clean_lines(spark, data_dir)))
 
 
 def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:

@@ -32,3 +32,34 @@ def write_json_document(df: DataFrame, path: str) -> str:
     """Write a (typically one-row) DataFrame as JSON lines."""
     df.coalesce(1).write.mode("overwrite").json(path)
     return path
+
+
+# Stage tables written in this application, by (application, name, input version).
+_STAGES: dict[tuple, str] = {}
+
+
+def input_version(spark: SparkSession, path: str) -> tuple:
+    """Size and modification time of a file or folder, to tell a changed input from a reused one."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(jvm_path)
+    return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(jvm_path).getModificationTime())
+
+
+def staged(spark: SparkSession, name: str, inputs: tuple, build) -> DataFrame:
+    """A stage table stored once per application and input version, then reused.
+
+    The first call writes ``build()`` under the shared folder; later calls with
+    the same inputs read the stored table instead of recomputing it. Reading a
+    stored table also cuts the lineage, so a lost executor re-reads files rather
+    than recomputing the cleaning and roll-up.
+    """
+    from shipcast.session import shared_dir
+    key = (spark.sparkContext.applicationId, name, inputs)
+    path = _STAGES.get(key)
+    if path is None:
+        import uuid
+        path = f"{shared_dir(spark)}/shipcast-stages/{name}/{uuid.uuid4().hex}"
+        write_table(build(), path)
+        _STAGES[key] = path
+    return spark.read.parquet(path)
