@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shipcast import SERIES_KEYS
 from shipcast.functions.bands import DEFAULT_WEEKLY_CAPACITY_CBM, capacity_status
+from shipcast.functions.metrics import exact_sum
 
 PLAN_COLUMNS = ("week_start",) + SERIES_KEYS + ("is_holiday_season", "is_tet_season", "total_qty",
                                                  "predicted_total_qty", "total_cbm", "predicted_total_cbm")
@@ -58,14 +59,14 @@ def headline_kpis(plan: DataFrame) -> DataFrame:
     0.0 when every volume is NULL.
     """
     weekly = plan.groupBy("week_start").agg(
-        F.sum("predicted_total_qty").alias("wq"), F.sum("predicted_total_cbm").alias("wc"),
-        F.sum("total_qty").alias("wa"), F.count(F.lit(1)).alias("n"))
+        exact_sum("predicted_total_qty").alias("wq"), exact_sum("predicted_total_cbm").alias("wc"),
+        exact_sum("total_qty").alias("wa"), F.count(F.lit(1)).alias("n"))
     any_rows = F.sum("n") > 0
     best = _best("wq", -_day("week_start"), "neg_day")
-    bias = F.coalesce(F.try_divide(F.sum("wq") - F.sum("wa"), F.sum("wa")), F.lit(0.0))
+    bias = F.coalesce(F.try_divide(exact_sum("wq") - exact_sum("wa"), exact_sum("wa")), F.lit(0.0))
     return weekly.agg(
-        F.when(any_rows, F.sum("wq")).alias("forecast_qty"),
-        F.when(any_rows, F.coalesce(F.sum("wc"), F.lit(0.0))).alias("forecast_cbm"),
+        F.when(any_rows, exact_sum("wq")).alias("forecast_qty"),
+        F.when(any_rows, F.coalesce(exact_sum("wc"), F.lit(0.0))).alias("forecast_cbm"),
         F.when(any_rows, F.date_from_unix_date(-best["neg_day"])).alias("peak_week"),
         F.when(any_rows, bias).alias("qty_bias"))
 
@@ -73,7 +74,7 @@ def headline_kpis(plan: DataFrame) -> DataFrame:
 def peak_volume_alert(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
     """Week of largest forecast volume, that volume and its capacity status."""
     weekly = plan.groupBy("week_start").agg(
-        F.coalesce(F.sum("predicted_total_cbm"), F.lit(0.0)).alias("wc"))
+        F.coalesce(exact_sum("predicted_total_cbm"), F.lit(0.0)).alias("wc"))
     best = weekly.agg(_best("wc", -_day("week_start"), "neg_day").alias("b"))
     peak_cbm = F.coalesce(F.col("b.v"), F.lit(0.0))
     return best.select(F.date_from_unix_date(-F.col("b.neg_day")).alias("peak_week"),
@@ -83,7 +84,7 @@ def peak_volume_alert(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY
 def weekly_plan(plan: DataFrame) -> DataFrame:
     """Actual and forecast quantity and volume per week; a sum over only NULLs is 0.0."""
     def total(c: str) -> F.Column:
-        return F.coalesce(F.sum(c), F.lit(0.0))
+        return F.coalesce(exact_sum(c), F.lit(0.0))
 
     return plan.groupBy("week_start").agg(
         total("total_qty").alias("actual_qty"), total("predicted_total_qty").alias("predicted_qty"),
@@ -100,7 +101,7 @@ def warehouse_load(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY_CB
 
     The total over all weeks is compared with a weekly capacity on purpose.
     """
-    totals = plan.groupBy("whseid").agg(F.coalesce(F.sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
+    totals = plan.groupBy("whseid").agg(F.coalesce(exact_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
     ranked = totals.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("predicted_cbm"), F.asc("whseid"))).cast("int"))
     return ranked.select("whseid", "predicted_cbm", "rank",
@@ -110,7 +111,7 @@ def warehouse_load(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY_CB
 def warehouse_weekly_capacity(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
     """Forecast volume per warehouse and week against the weekly capacity."""
     per_week = plan.groupBy("whseid", "week_start").agg(
-        F.coalesce(F.sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
+        F.coalesce(exact_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
     return per_week.select("whseid", "week_start", "predicted_cbm",
                            (F.col("predicted_cbm") / F.lit(float(capacity))).alias("utilisation"),
                            capacity_status(F.col("predicted_cbm"), capacity).alias("status"))
@@ -122,7 +123,7 @@ def top_contributors(plan: DataFrame) -> DataFrame:
     Ties go to the smallest brand, warehouse or week; everything is NULL without rows.
     """
     def leader(key: str, value: str, skip_nulls_to_zero: bool) -> DataFrame:
-        total = F.sum(value)
+        total = exact_sum(value)
         if skip_nulls_to_zero:
             total = F.coalesce(total, F.lit(0.0))
         grouped = plan.groupBy(key).agg(total.alias("v"))
@@ -133,7 +134,7 @@ def top_contributors(plan: DataFrame) -> DataFrame:
 
     brand = leader("brand", "predicted_total_qty", False)
     whse = leader("whseid", "predicted_total_cbm", True)
-    week = plan.groupBy("week_start").agg(F.sum("predicted_total_qty").alias("v")) \
+    week = plan.groupBy("week_start").agg(exact_sum("predicted_total_qty").alias("v")) \
         .agg(_best("v", -_day("week_start"), "neg_day").alias("b"))
     rows = (brand.select(F.col("b.k").alias("top_brand"), F.col("b.v").alias("top_brand_qty"))
             .unionByName(whse.select(F.col("b.k").alias("top_whseid"), F.col("b.v").alias("top_whseid_cbm")),
