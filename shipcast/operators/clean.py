@@ -208,20 +208,20 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
             .when(~keys_ok, "missing_key")
             .when(~non_negative_line(), "negative_measure")
             .otherwise("survivor"))
-    tagged = typed.select(step.alias("step"), *BUSINESS_KEY)
-    removed = tagged.groupBy("step").agg(F.count(F.lit(1)).alias("rows"))
-    survivors = tagged.where(F.col("step") == "survivor").drop("step")
-    kept = survivors.groupBy(*BUSINESS_KEY).agg(F.count(F.lit(1)).alias("n"))
-    kept_counts = kept.agg(F.count(F.lit(1)).alias("kept"), F.sum("n").alias("survivors"))
-    steps = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(s).alias("step"))
-                      for i, s in enumerate(("missing_date_or_measure", "missing_key", "negative_measure",
-                                             "duplicate", "kept"))])
-    base = kept_counts.select(F.inline(steps), "kept", "survivors")
-    joined = base.join(removed.hint("broadcast"), "step", "left")
-    rows = (F.when(F.col("step") == "kept", F.col("kept"))
-            .when(F.col("step") == "duplicate", F.coalesce(F.col("survivors"), F.lit(0)) - F.col("kept"))
-            .otherwise(F.coalesce(F.col("rows"), F.lit(0))))
-    return joined.select("position", "step", rows.cast("long").alias("rows"))
+    # One pass: group lines by (step, business key). Removed lines collapse map-side;
+    # survivor groups give both the surviving lines and the distinct keys.
+    groups = typed.groupBy(step.alias("step"), *BUSINESS_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_step = groups.groupBy("step").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("keys"))
+    totals = per_step.agg(
+        *[F.coalesce(F.sum(F.when(F.col("step") == s, F.col("lines"))), F.lit(0)).alias(s)
+          for s in ("missing_date_or_measure", "missing_key", "negative_measure")],
+        F.coalesce(F.sum(F.when(F.col("step") == "survivor", F.col("lines") - F.col("keys"))), F.lit(0))
+        .alias("duplicate"),
+        F.coalesce(F.sum(F.when(F.col("step") == "survivor", F.col("keys"))), F.lit(0)).alias("kept"))
+    names = ("missing_date_or_measure", "missing_key", "negative_measure", "duplicate", "kept")
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("step"), F.col(n).cast("long").alias("rows"))
+        for i, n in enumerate(names)])))
 
 
 def lines_by_source_file(raw: DataFrame, clean: DataFrame) -> DataFrame:

@@ -295,6 +295,54 @@ def monday_check(df: DataFrame, week_col: str, by: Sequence[str] = ()) -> DataFr
     return out.select(*by, _severity(F.col("count"), "error").alias("severity"), "count")
 
 
+def cell_checks(df: DataFrame, date_col: str, measures: Sequence[str], split_date: str | None,
+                week_col: str | None, features: Sequence[str] | None, target: str | None,
+                by: Sequence[str] = ()) -> DataFrame:
+    """The cell-level checks of the suite from one fused aggregation.
+
+    Missing values, unparsable dates, negatives, the split sides and non-Monday
+    weeks are all counts over the same rows, so one pass computes them together;
+    the result has one column per check holding ``struct(severity, count)``.
+    """
+    cols = [c for c in df.columns if c not in by]
+    aggs = [sum((F.count_if(_missing(df, c)) for c in cols), F.lit(0)).cast("long").alias("missing")]
+    has_date = date_col in df.columns
+    if has_date:
+        d = parsed_date(df, date_col)
+        aggs.append(F.count_if(F.col(date_col).isNotNull() & d.isNull()).cast("long").alias("invalid"))
+    else:
+        aggs.append(F.count(F.lit(1)).cast("long").alias("invalid"))
+    present = [c for c in measures if c in df.columns]
+    aggs.append(sum((F.count_if(F.coalesce(F.col(c).try_cast("double") < 0, F.lit(False))) for c in present),
+                    F.lit(0)).cast("long").alias("negative"))
+    check_split = bool(split_date and has_date)
+    if check_split:
+        split = F.to_date(F.lit(split_date))
+        aggs += [F.count_if(d < split).alias("before"), F.count_if(d >= split).alias("after")]
+    if week_col and week_col in df.columns:
+        w = parsed_date(df, week_col)
+        aggs.append(F.count_if(w.isNotNull() & (F.weekday(w) != 0)).cast("long").alias("non_monday"))
+    counts = _group(df, by).agg(*aggs)
+    flagged = 1 if flagged_features(features, target) else 0
+    empty = ((F.col("before") == 0) | (F.col("after") == 0)) if check_split else F.lit(False)
+    risks = empty.cast("long") + F.lit(flagged).cast("long")
+
+    def check(sev: Column, count: Column) -> Column:
+        return F.struct(sev.alias("severity"), count.cast("long").alias("count"))
+
+    out = [check(_severity(F.col("missing"), "warning"), F.col("missing")).alias("missing_values"),
+           check(F.lit("error") if not has_date else _severity(F.col("invalid"), "error"), F.col("invalid"))
+           .alias("invalid_dates"),
+           check(_severity(F.col("negative"), "error"), F.col("negative")).alias("negative_values"),
+           check(_severity(risks, "warning"), risks).alias("train_test_leakage_risk")]
+    if week_col:
+        if week_col in df.columns:
+            out.append(check(_severity(F.col("non_monday"), "error"), F.col("non_monday")).alias("week_start_monday"))
+        else:
+            out.append(check(F.lit("warning"), F.lit(0)).alias("week_start_monday"))
+    return counts.select(*by, *out)
+
+
 def quality_suite(df: DataFrame, date_col: str = "week_start", target: str = "total_qty",
                   group_cols: Sequence[str] = ("category", "brand", "whseid"), split_date: str | None = None,
                   features: Sequence[str] | None = None, week_col: str | None = None,
@@ -304,23 +352,21 @@ def quality_suite(df: DataFrame, date_col: str = "week_start", target: str = "to
     Checks in order: missing_values, duplicated_rows, invalid_dates,
     negative_values, outliers, date_gaps, train_test_leakage_risk, then
     week_start_monday when a week column is configured. ``by`` runs the suite
-    per group (for example per uploaded file) in the same jobs.
+    per group (for example per uploaded file) in the same jobs. The cell-level
+    checks share one pass; duplicates, outliers and gaps need their own.
     """
-    body = df
-    parts = [
-        ("missing_values", missing_values(body, by)),
-        ("duplicated_rows", duplicated_rows(body, by)),
-        ("invalid_dates", invalid_dates(body, date_col, by)),
-        ("negative_values", negative_values(body, measures, by)),
-        ("outliers", outliers(body, target, by)),
-        ("date_gaps", date_gaps_summary(body, date_col, group_cols, by)),
-        ("train_test_leakage_risk", leakage_risk(body, date_col, split_date, features, target, by)),
-    ]
-    if week_col:
-        parts.append(("week_start_monday", monday_check(body, week_col, by)))
-    out = None
-    for i, (name, part) in enumerate(parts):
-        rows = part.select(*by, F.lit(i + 1).alias("position"), F.lit(name).alias("check"), "severity",
-                           F.col("count").cast("long").alias("count"))
-        out = rows if out is None else out.unionByName(rows)
+    cells = cell_checks(df, date_col, measures, split_date, week_col, features, target, by)
+    cell_names = ["missing_values", "invalid_dates", "negative_values", "train_test_leakage_risk"] + (
+        ["week_start_monday"] if week_col else [])
+    cell_rows = cells.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(SUITE_ORDER.index(n) + 1).alias("position"), F.lit(n).alias("check"),
+                 F.col(f"{n}.severity").alias("severity"), F.col(f"{n}.count").alias("count"))
+        for n in cell_names])))
+    parts = [("duplicated_rows", duplicated_rows(df, by)), ("outliers", outliers(df, target, by)),
+             ("date_gaps", date_gaps_summary(df, date_col, group_cols, by))]
+    out = cell_rows
+    for name, part in parts:
+        out = out.unionByName(part.select(*by, F.lit(SUITE_ORDER.index(name) + 1).alias("position"),
+                                          F.lit(name).alias("check"), "severity",
+                                          F.col("count").cast("long").alias("count")))
     return out

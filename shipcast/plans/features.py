@@ -62,9 +62,8 @@ def shifted_rolling_means(spark: SparkSession, data_dir: str, horizon: int = 1)
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leakage-safe model frame for weekly quantity; the weekly contract is checked first."""
-    panel = weekly_panel(spark, data_dir)
-    validate_weekly(panel)
-    return FE.model_frame(panel, holidays(spark, data_dir), FE.FeatureSpec(target="total_qty"))
+    validate_weekly(weekly_panel(spark, data_dir))
+    return frame_for(spark, data_dir, "total_qty")
 
 
 def split_counts(frame: DataFrame, split_date: str = SPLIT_DATE, date_col: str = "week_start") -> DataFrame:
