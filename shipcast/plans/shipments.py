@@ -31,8 +31,10 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monday-start weekly totals per series, stored once per input version and reused."""
+    # Built from the raw lines directly: storing a full clean-line copy only to
+    # roll it up would write as much as it reads.
     return staged(spark, "weekly_panel", _lines_version(spark, data_dir),
-                  lambda: R.weekly_panel(clean_lines(spark, data_dir)))
+                  lambda: R.weekly_panel(C.clean_lines(raw_lines(spark, data_dir))))
 
 
 def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
