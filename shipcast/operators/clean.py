@@ -27,8 +27,8 @@ MEASURES = ("total_qty", "total_cbm")
 # The business key: two lines equal on all six values are one shipment.
 BUSINESS_KEY = ("ship_date", "category", "whseid", "brand", "total_qty", "total_cbm")
 CLEAN_COLUMNS = BUSINESS_KEY + ("source_file",)
-# Headers renamed after normalisation.
-HEADER_ALIASES = {"actualshipdate": "ship_date", "actual_ship_date": "ship_date"}
+# Raw headers spelled differently in some exports, after normalisation.
+HEADER_ALIASES = {"actualshipdate": "actual_ship_date"}
 
 
 def normalize_header(name: str) -> str:
@@ -36,12 +36,10 @@ def normalize_header(name: str) -> str:
     return re.sub(r"\s+", "_", name.strip().lower())
 
 
-def normalize_headers(df: DataFrame, rename_date: bool = False) -> DataFrame:
-    """Normalise every header; with ``rename_date`` the ship-date column becomes ``ship_date``."""
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Normalise every header; ``ACTUALSHIPDATE`` becomes ``actual_ship_date``."""
     names = [normalize_header(c) for c in df.columns]
-    if rename_date:
-        names = [HEADER_ALIASES.get(n, n) for n in names]
-    return df.toDF(*names)
+    return df.toDF(*[HEADER_ALIASES.get(n, n) for n in names])
 
 
 def missing_columns(df: DataFrame, required: tuple[str, ...]) -> list[str]:

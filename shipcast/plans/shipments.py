@@ -298,3 +298,12 @@ s AS (SELECT category, brand, whseid, CAST(unnest(generate_series(f, l, INTERVAL
 SELECT s.week_start, s.category, s.brand, s.whseid, coalesce(w.total_qty, 0.0) AS total_qty,
        coalesce(w.total_cbm, 0.0) AS total_cbm, CASE WHEN w.week_start IS NULL THEN 1 ELSE 0 END AS filled
 FROM s LEFT JOIN w USING (week_start, category, brand, whseid)"""
+
+
+def analysis_frame(df: DataFrame) -> DataFrame:
+    """The table to analyse: raw shipment lines are cleaned and rolled up to weeks,
+    any other table (an uploaded weekly file, say) is analysed as it is."""
+    normalized = C.normalize_headers(df)
+    if set(C.RAW_COLUMNS) <= set(normalized.columns):
+        return R.weekly_panel(C.clean_lines(df))
+    return df
