@@ -209,3 +209,38 @@ WHERE train_rows > 0 AND validation_rows > 0"""
 
 BACKTEST_FOLD_PLAN_SQL = (fold_plan_sql(MODEL_FRAME_SQL, "total_qty") + "\nUNION ALL\n"
                           + fold_plan_sql(MODEL_FRAME_CBM_SQL, "total_cbm"))
+
+
+def series_lifecycle(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
+    """Per series: first and last week, active and gap weeks, and its status at the split.
+
+    Status: ``stopped`` when the series has no week on or after the split,
+    ``new`` when it has none before it, ``short_history`` when fewer rows
+    precede the split than the model frame's warm-up needs (so it gets no
+    training row), else ``active``. It tells which series the models can learn
+    from and which test errors are cold starts.
+    """
+    panel = weekly_panel(spark, data_dir)
+    split = F.to_date(F.lit(split_date))
+    warm_up = FE.FeatureSpec().warm_up_rows
+    per = panel.groupBy("category", "brand", "whseid").agg(
+        F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week"),
+        F.count(F.lit(1)).alias("active_weeks"), F.count_if(F.col("week_start") < split).alias("weeks_before"))
+    span = (F.datediff("last_week", "first_week") / 7 + 1).cast("long")
+    status = (F.when(F.col("last_week") < split, "stopped")
+              .when(F.col("first_week") >= split, "new")
+              .when(F.col("weeks_before") <= warm_up, "short_history")
+              .otherwise("active"))
+    return per.select("category", "brand", "whseid", "first_week", "last_week",
+                      F.col("active_weeks").cast("long").alias("active_weeks"),
+                      (span - F.col("active_weeks")).alias("gap_weeks"), status.alias("status"))
+
+
+SERIES_LIFECYCLE_SQL = f"""
+SELECT category, brand, whseid, first_week, last_week, active_weeks,
+       CAST(datediff('day', first_week, last_week) / 7 + 1 AS BIGINT) - active_weeks AS gap_weeks,
+       CASE WHEN last_week < DATE '{SPLIT_DATE}' THEN 'stopped' WHEN first_week >= DATE '{SPLIT_DATE}' THEN 'new'
+            WHEN weeks_before <= 12 THEN 'short_history' ELSE 'active' END AS status
+FROM (SELECT category, brand, whseid, min(week_start) AS first_week, max(week_start) AS last_week,
+             count(*) AS active_weeks, count(*) FILTER (WHERE week_start < DATE '{SPLIT_DATE}') AS weeks_before
+      FROM ({WEEKLY_PANEL_SQL}) w GROUP BY ALL) s"""

@@ -307,3 +307,53 @@ def analysis_frame(df: DataFrame) -> DataFrame:
     if set(C.RAW_COLUMNS) <= set(normalized.columns):
         return R.weekly_panel(C.clean_lines(df))
     return df
+
+
+# Export files are named ``export_<site>_<year>.csv``; the year is the export year.
+FILE_YEAR_PATTERN = r"_([0-9]{4})\.csv$"
+
+
+def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines shipped in an earlier year than the file's, and the weeks they touch.
+
+    Late lines are exported after the year they shipped in, so the totals of
+    already-reported weeks change when the file arrives. ``late_lines`` counts
+    typed lines with a ship date before the file's year, ``late_clean_rows``
+    the clean rows the file supplied first for such dates, ``weeks_touched``
+    the distinct Monday weeks of those rows.
+    """
+    raw = raw_lines(spark, data_dir)
+    file_year = F.regexp_extract("source_file", FILE_YEAR_PATTERN, 1).try_cast("int")
+    typed = C.type_lines(raw).select("source_file", F.year("ship_date").alias("ship_year"),
+                                     file_year.alias("file_year"))
+    per_file = typed.groupBy("source_file").agg(
+        F.max("file_year").alias("file_year"), F.count(F.lit(1)).alias("raw_lines"),
+        F.count_if(F.col("ship_year") < F.col("file_year")).alias("late_lines"))
+    clean = clean_lines(spark, data_dir).select("source_file", "ship_date", file_year.alias("file_year"))
+    late = clean.where(F.year("ship_date") < F.col("file_year"))
+    touched = late.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("late_clean_rows"),
+        F.count_distinct(F.trunc(F.col("ship_date").cast("date"), "week")).alias("weeks_touched"))
+    out = per_file.join(touched, "source_file", "left")
+    return out.select("source_file", F.col("file_year").cast("int").alias("file_year"),
+                      F.col("raw_lines").cast("long").alias("raw_lines"),
+                      F.col("late_lines").cast("long").alias("late_lines"),
+                      F.coalesce("late_clean_rows", F.lit(0)).cast("long").alias("late_clean_rows"),
+                      F.coalesce("weeks_touched", F.lit(0)).cast("long").alias("weeks_touched"))
+
+
+LATE_LINE_AUDIT_SQL = f"""
+WITH t AS ({TYPED_LINES_SQL}),
+f AS (SELECT source_file, max(TRY_CAST(regexp_extract(source_file, '_([0-9]{{4}})\\.csv$', 1) AS INTEGER)) AS file_year,
+             count(*) AS raw_lines,
+             count(*) FILTER (WHERE year(ship_date) < TRY_CAST(regexp_extract(source_file, '_([0-9]{{4}})\\.csv$', 1)
+                                                               AS INTEGER)) AS late_lines
+      FROM t GROUP BY 1),
+c AS (SELECT source_file, count(*) AS late_clean_rows,
+             count(DISTINCT CAST(date_trunc('week', ship_date) AS DATE)) AS weeks_touched
+      FROM ({CLEAN_LINES_SQL}) x
+      WHERE year(ship_date) < TRY_CAST(regexp_extract(source_file, '_([0-9]{{4}})\\.csv$', 1) AS INTEGER)
+      GROUP BY 1)
+SELECT f.source_file, f.file_year, f.raw_lines, f.late_lines, coalesce(c.late_clean_rows, 0) AS late_clean_rows,
+       coalesce(c.weeks_touched, 0) AS weeks_touched
+FROM f LEFT JOIN c USING (source_file)"""
