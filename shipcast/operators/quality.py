@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipcast.functions.text import parse_loose_date
+from shipcast.session import shared_dir
 
 SUITE_ORDER = ("missing_values", "duplicated_rows", "invalid_dates", "negative_values", "outliers",
                "date_gaps", "train_test_leakage_risk", "week_start_monday")
@@ -183,7 +184,9 @@ def outliers(df: DataFrame, target: str = "total_qty", by: Sequence[str] = (),
         counts = df.agg(F.count_if(F.coalesce(outside, F.lit(False))).cast("long").alias("count"))
         out = counts.select(F.lit(f.n).alias("n"), "count", lower.alias("lower"), upper.alias("upper"))
     else:
-        # One row of fences per group, stored once so that sizing it does not recompute it.
+        # One row of fences per group, stored once (in the shared checkpoint folder)
+        # so that sizing it does not recompute it.
+        shared_dir(df.sparkSession)
         fences = fences.checkpoint(eager=True)
         side = F.broadcast(fences) if fences.count() <= MAX_BROADCAST_GROUPS else fences
         joined = df.join(side, list(by), "left")

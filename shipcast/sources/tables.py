@@ -38,10 +38,10 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """Deal the rows of a scan with fewer splits than cores out over all cores.
 
     Per-row parsing then runs on every core. A large input already has many
-    splits and is returned unchanged, so no shuffle is added at scale. Rows are
-    dealt by their position in the scan, which a recomputed task reproduces, and
-    which references no column, so column pruning still reaches the scan and
-    filters on parsed values stay above the exchange.
+    splits and is returned unchanged, so no shuffle is added at scale. The
+    round-robin exchange names no column, so column pruning still reaches the
+    scan; Spark sorts rows before dealing them so that a recomputed task sends
+    every row to the same place.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
