@@ -9,7 +9,7 @@ another request" and "not enough history" both show up as a missing feature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipcast import SERIES_KEYS
@@ -30,9 +30,13 @@ def validate_requests(requests: DataFrame, history: DataFrame, batch_col: str =
     null_key = F.lit(False)
     for k in KEYS:
         null_key = null_key | F.col(k).isNull()
-    repeats = F.count(F.lit(1)).over(Window.partitionBy(batch_col, "week_start", *KEYS))
+    # Copies of one request are counted by an aggregation (pre-aggregated map-side)
+    # and joined back, so a request repeated millions of times never lands in one task.
+    key = [batch_col, "week_start", *KEYS]
+    copies = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
     hist = history.select("week_start", *KEYS).withColumn("_in_history", F.lit(True))
-    tagged = rows.join(hist, ["week_start", *KEYS], "left")
+    tagged = rows.join(copies, key, "left").join(hist, ["week_start", *KEYS], "left")
+    repeats = F.coalesce(F.col("_copies"), F.lit(1))
     reason = (F.when(F.col("week_start").isNull(), "bad_week")
               .when(F.weekday("week_start") != 0, "not_monday")
               .when(null_key, "null_key")

@@ -59,10 +59,22 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 
 def _header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
+    """Header of one CSV file, read from its first line through the Hadoop file system.
+
+    Only the first line is read, on the driver, so listing thousands of export
+    files costs no Spark job per file.
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    if line is None:
         return ()
-    return tuple(next(csv.reader(io.StringIO(first[0][0]))))
+    return tuple(next(csv.reader(io.StringIO(line.lstrip("\ufeff")))))
 
 
 def read_raw_csv(spark: SparkSession, paths: Iterable[str], null_tokens: Iterable[str] = ()) -> DataFrame:
