@@ -96,8 +96,9 @@ def read_raw_csv(spark: SparkSession, paths: Iterable[str], null_tokens: Iterabl
         schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
         reader = spark.read.option("header", True).option("enforceSchema", False).schema(schema)
         df = reader.csv(files).withColumn("source_file", F.col("_metadata.file_name"))
-        for token in null_tokens:
-            df = df.select([F.when(F.col(c) == token, None).otherwise(F.col(c)).alias(c)
+        tokens = list(null_tokens)
+        if tokens:
+            df = df.select([F.when(F.col(c).isin(*tokens), None).otherwise(F.col(c)).alias(c)
                             if c != "source_file" else F.col(c) for c in df.columns])
         frames.append(df)
     out = frames[0]
