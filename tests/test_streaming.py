@@ -57,3 +57,18 @@ def test_run_state_stream_matches_batch(spark, data_root):
     want = RN.run_states(events)
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_bounded_state_stream_with_time_ordered_files(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/shipment_lines.parquet")
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    # Files arrive in export order (by file name); lines are at most a year late.
+    for f in sorted(r.source_file for r in lines.select("source_file").distinct().collect()):
+        lines.where(F.col("source_file") == f).coalesce(1).write.mode("append").parquet(src)
+    got = run_weekly_rollup(spark, src, out, files_per_trigger=1, late_days=800)
+    want = R.weekly_panel(C.clean_lines(lines))
+    joined = got.alias("g").join(want.alias("w"), ["week_start", "category", "brand", "whseid"], "full")
+    bad = joined.where(F.col("g.total_qty").isNull() | F.col("w.total_qty").isNull()
+                       | (F.abs(F.col("g.total_qty") - F.col("w.total_qty")) > 1e-6))
+    assert bad.count() == 0
