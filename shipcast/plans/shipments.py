@@ -357,3 +357,16 @@ c AS (SELECT source_file, count(*) AS late_clean_rows,
 SELECT f.source_file, f.file_year, f.raw_lines, f.late_lines, coalesce(c.late_clean_rows, 0) AS late_clean_rows,
        coalesce(c.weeks_touched, 0) AS weeks_touched
 FROM f LEFT JOIN c USING (source_file)"""
+
+
+def clean_export_folder(spark: SparkSession, folder: str, out_dir: str,
+                        null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "null", "None")) -> DataFrame:
+    """Clean job over a folder of yearly CSV exports instead of a Parquet table.
+
+    Every ``*.csv`` in ``folder`` is read as text with its file name as
+    ``source_file``; files are stacked by column name, so exports that order
+    their columns differently line up. An empty folder is an error.
+    """
+    from shipcast.sources.tables import list_csv_files, read_raw_csv
+    raw = read_raw_csv(spark, list_csv_files(spark, folder), null_tokens)
+    return run_clean_job(spark, raw, out_dir)

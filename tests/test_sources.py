@@ -62,3 +62,14 @@ def test_analysis_frame_rolls_up_raw_lines_only(spark):
     assert "week_start" in analysis_frame(raw).columns
     weekly = spark.createDataFrame([("2024-01-01", "A")], "week_start string, category string")
     assert analysis_frame(weekly).columns == ["week_start", "category"]
+
+
+def test_clean_job_over_a_csv_folder(spark):
+    from shipcast.plans.shipments import clean_export_folder
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up export with a repeated line and a missing-value token.
+    write(folder, "export_c_2024.csv", "ACTUALSHIPDATE,CATEGORY,WHSEID,BRAND,Total QTY,Total CBM\n"
+                                       "2024-01-02,dry,wh1,alpha,10,1.5\n2024-01-02,dry,wh1,alpha,10,1.5\n"
+                                       "2024-01-03,NA,wh1,alpha,1,1\n")
+    out = clean_export_folder(spark, folder, tempfile.mkdtemp(prefix="clean-"))
+    assert out.count() == 1
