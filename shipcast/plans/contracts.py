@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipcast.operators import contracts as V
-from shipcast.plans.quality import _DATE, uploads
+from shipcast.plans.quality import uploads
 from shipcast.plans.shipments import WEEKLY_PANEL_SQL, key_sql, weekly_panel
 from shipcast.sources.tables import read_table
 
