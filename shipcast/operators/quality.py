@@ -211,26 +211,21 @@ def date_gaps(df: DataFrame, date_col: str, group_cols: Sequence[str] = ("catego
     groups = [c for c in group_cols if c in df.columns]
     keys = [*by, *groups]
     dates = df.select(*keys, parsed_date(df, date_col).alias("d")).where(F.col("d").isNotNull()).distinct()
-    w = Window.partitionBy(*keys)
-    with_bounds = dates.select(
-        *keys, "d", F.min("d").over(w).alias("lo"), F.max("d").over(w).alias("hi"),
-        F.count(F.lit(1)).over(w).alias("dates"))
-    first_monday = F.next_day(F.date_sub("lo", 1), "Mon")
-    last_monday = F.date_sub("hi", F.weekday("hi"))
-    mondays = with_bounds.where(F.weekday("d") == 0).select(
-        *keys, "d", F.lead("d").over(Window.partitionBy(*keys).orderBy("d")).alias("next_d"))
-    # A gap after a present Monday starts the week after it; a missing first week starts the range.
-    gap_starts = mondays.where(F.col("next_d").isNull() | (F.datediff("next_d", "d") > 7)) \
-        .select(*keys, F.date_add("d", 7).alias("gap"))
-    bounds = with_bounds.groupBy(*keys).agg(
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("dates").alias("dates"),
-        F.count_distinct(F.when(F.weekday("d") == 0, F.col("d"))).alias("present"),
-        F.min(F.when(F.weekday("d") == 0, F.col("d"))).alias("first_present"))
+    monday = F.weekday("d") == 0
+    bounds = dates.groupBy(*keys).agg(
+        F.min("d").alias("lo"), F.max("d").alias("hi"), F.count(F.lit(1)).alias("dates"),
+        F.count_if(monday).alias("present"), F.min(F.when(monday, F.col("d"))).alias("first_present"))
     bounds = bounds.where(F.col("dates") >= 2).select(
-        "*", first_monday.alias("first_monday"), last_monday.alias("last_monday"))
+        "*", F.next_day(F.date_sub("lo", 1), "Mon").alias("first_monday"),
+        F.date_sub("hi", F.weekday("hi")).alias("last_monday"))
+    # A gap after a present Monday starts the week after it; the earliest such start
+    # (or the first expected Monday, when it is absent) is the first missing week.
+    mondays = dates.where(monday).select(
+        *keys, "d", F.lead("d").over(Window.partitionBy(*keys).orderBy("d")).alias("next_d"))
+    gaps = mondays.where(F.col("next_d").isNull() | (F.datediff("next_d", "d") > 7)) \
+        .groupBy(*keys).agg(F.min(F.date_add("d", 7)).alias("gap"))
     expected = F.when(F.col("first_monday") > F.col("hi"), F.lit(0)).otherwise(
         F.floor(F.datediff("last_monday", "first_monday") / 7) + 1)
-    gaps = gap_starts.groupBy(*keys).agg(F.min("gap").alias("gap"))
     joined = _join_per_group(bounds, gaps, keys)
     missing = (expected - F.col("present")).cast("long")
     first_missing = (F.when(F.col("first_present").isNull() | (F.col("first_present") > F.col("first_monday")),
