@@ -77,8 +77,11 @@ def request_batch_contract(requests: DataFrame, history: DataFrame, by: str = "b
     keys = [f"key_{k}" for k in SERIES_KEYS]
     null_key = _any([F.col(k).isNull() for k in keys])
     eligible = F.col("week").isNotNull() & ~null_key
+    # Only history rows of requested weeks and series matter; the semi join's small
+    # side (the distinct requested keys) is broadcast by adaptive execution.
+    wanted = rows.select("week", *keys).distinct()
     hist = history.select(F.col("week_start").alias("week"), *[F.col(k).alias(f"key_{k}") for k in SERIES_KEYS]) \
-        .withColumn("in_history", F.lit(True))
+        .join(wanted, ["week", *keys], "left_semi").withColumn("in_history", F.lit(True))
     tagged = rows.join(hist, ["week", *keys], "left")
     out = tagged.groupBy(by).agg(
         F.count(F.lit(1)).alias("requests"),

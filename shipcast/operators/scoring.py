@@ -34,7 +34,11 @@ def validate_requests(requests: DataFrame, history: DataFrame, batch_col: str =
     # and joined back, so a request repeated millions of times never lands in one task.
     key = [batch_col, "week_start", *KEYS]
     copies = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-    hist = history.select("week_start", *KEYS).withColumn("_in_history", F.lit(True))
+    # The history is first cut down to the requested weeks and series (a semi join
+    # whose small side adaptive execution broadcasts), so the large panel is not shuffled.
+    wanted = rows.select("week_start", *KEYS).distinct()
+    hist = history.select("week_start", *KEYS).join(wanted, ["week_start", *KEYS], "left_semi") \
+        .withColumn("_in_history", F.lit(True))
     tagged = rows.join(copies, key, "left").join(hist, ["week_start", *KEYS], "left")
     repeats = F.coalesce(F.col("_copies"), F.lit(1))
     reason = (F.when(F.col("week_start").isNull(), "bad_week")
