@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shipcast.functions.metrics import exact_sum
 
 from shipcast.operators import contracts as V
 from shipcast.plans.quality import uploads
@@ -78,3 +81,53 @@ FROM (SELECT batch_id, count(*) AS requests, count(*) FILTER (WHERE w IS NULL) A
                                      THEN row(w, c, b, h) END) AS repeats,
              count(*) FILTER (WHERE o) AS "overlaps"
       FROM t GROUP BY batch_id) x"""
+
+
+# A matched upload row whose quantity exceeds the shipped quantity by this factor is inflated.
+INFLATION_FACTOR = 10.0
+
+
+def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: how its weekly quantities compare with the shipment history.
+
+    Upload rows are matched to the weekly panel on canonical keys and the parsed
+    week. ``qty_ratio`` is the file's matched quantity over the panel's for the
+    same weeks and series (NULL when the panel sums to 0); ``inflated_rows``
+    counts matched rows more than ten times the shipped quantity, the signature
+    of a file exported in the wrong unit.
+    """
+    rows = V.canonical_rows(uploads(spark, data_dir))
+    keys = [f"key_{k}" for k in ("category", "brand", "whseid")]
+    wanted = rows.select("week", *keys).distinct()
+    panel = weekly_panel(spark, data_dir).select(
+        F.col("week_start").alias("week"), *[F.col(k).alias(f"key_{k}") for k in ("category", "brand", "whseid")],
+        F.col("total_qty").alias("panel_qty")).join(wanted, ["week", *keys], "left_semi")
+    qty = F.when(~F.isnan("total_qty"), F.col("total_qty"))
+    joined = rows.select("upload_id", "week", *keys, qty.alias("upload_qty")).join(panel, ["week", *keys], "left")
+    matched = F.col("panel_qty").isNotNull() & F.col("upload_qty").isNotNull()
+    out = joined.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(matched).alias("matched_rows"),
+        exact_sum(F.when(matched, F.col("upload_qty"))).alias("upload_qty"),
+        exact_sum(F.when(matched, F.col("panel_qty"))).alias("panel_qty"),
+        F.count_if(matched & (F.col("upload_qty") > INFLATION_FACTOR * F.col("panel_qty"))).alias("inflated_rows"))
+    return out.select("upload_id", F.col("rows").cast("long").alias("rows"),
+                      F.col("matched_rows").cast("long").alias("matched_rows"), "upload_qty", "panel_qty",
+                      F.try_divide(F.col("upload_qty"), F.when(F.col("panel_qty") != 0, F.col("panel_qty")))
+                      .alias("qty_ratio"),
+                      F.col("inflated_rows").cast("long").alias("inflated_rows"))
+
+
+UPLOAD_DRIFT_SQL = f"""
+WITH r AS (SELECT upload_id, {_PLAIN} AS w, {key_sql('category')} AS c, {key_sql('brand')} AS b,
+                  {key_sql('whseid')} AS h, CASE WHEN isnan(total_qty) THEN NULL ELSE total_qty END AS q
+           FROM weekly_uploads),
+p AS (SELECT week_start, category, brand, whseid, total_qty AS pq FROM ({WEEKLY_PANEL_SQL}) x),
+j AS (SELECT r.*, p.pq FROM r LEFT JOIN p ON p.week_start = r.w AND p.category = r.c AND p.brand = r.b
+                                          AND p.whseid = r.h)
+SELECT upload_id, count(*) AS rows, count(*) FILTER (WHERE pq IS NOT NULL AND q IS NOT NULL) AS matched_rows,
+       sum(q) FILTER (WHERE pq IS NOT NULL AND q IS NOT NULL) AS upload_qty,
+       sum(pq) FILTER (WHERE pq IS NOT NULL AND q IS NOT NULL) AS panel_qty,
+       sum(q) FILTER (WHERE pq IS NOT NULL AND q IS NOT NULL)
+         / nullif(sum(pq) FILTER (WHERE pq IS NOT NULL AND q IS NOT NULL), 0) AS qty_ratio,
+       count(*) FILTER (WHERE pq IS NOT NULL AND q IS NOT NULL AND q > 10.0 * pq) AS inflated_rows
+FROM j GROUP BY upload_id"""
