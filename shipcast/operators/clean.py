@@ -76,7 +76,7 @@ def type_lines(raw: DataFrame) -> DataFrame:
     return df.select(out)
 
 
-def complete_line(typed: DataFrame | None = None) -> F.Column:
+def complete_line() -> F.Column:
     """True when none of the six business values is missing."""
     cond = F.lit(True)
     for c in BUSINESS_KEY:
@@ -89,20 +89,14 @@ def non_negative_line() -> F.Column:
     return (F.col("total_qty") >= 0) & (F.col("total_cbm") >= 0)
 
 
-def deduplicate_lines(lines: DataFrame) -> DataFrame:
-    """One row per business key; ``source_file`` is the smallest file name that gave it.
-
-    Map-side partial aggregation drops repeats inside each input split before the
-    shuffle; the smallest file name makes the survivor independent of row order.
-    """
-    return lines.groupBy(*BUSINESS_KEY).agg(F.min("source_file").alias("source_file"))
-
-
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Clean shipment lines from raw export lines (lazy).
 
     Typing, then drop lines missing any business value, then lines with a
-    negative measure, then collapse repeats of the business key.
+    negative measure, then collapse repeats of the business key: one row per
+    key, ``source_file`` the smallest file name that gave it, so the survivor
+    does not depend on row order. Map-side partial aggregation drops repeats
+    inside each input split before the shuffle.
     """
     typed = type_lines(raw)
     if "source_file" not in typed.columns:
