@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipcast.functions.text import parse_loose_date
+from shipcast.operators.quantiles import exact_quantiles
 from shipcast.session import shared_dir
 
 SUITE_ORDER = ("missing_values", "duplicated_rows", "invalid_dates", "negative_values", "outliers",
@@ -143,17 +144,26 @@ def negative_values(df: DataFrame, measures: Sequence[str] = ("total_qty", "tota
 
 
 def quartile_fences(df: DataFrame, target: str, by: Sequence[str] = (), approximate: bool = False,
-                    accuracy: int = 10_000) -> DataFrame:
+                    accuracy: int = 10_000, bracketed: bool = False) -> DataFrame:
     """Per group: value count and the interquartile fences (NULL when there are none).
 
-    Exact quartiles interpolate linearly between ranks. ``approximate`` uses
-    Greenwald-Khanna sketches instead, with a rank error of at most ``n / accuracy``.
+    Exact quartiles interpolate linearly between ranks (Spark's ``percentile``).
+    ``bracketed`` finds the same exact quartiles without merging a group's
+    distinct values in one task (see ``operators.quantiles``), for measures with
+    very many distinct values. ``approximate`` uses Greenwald-Khanna sketches,
+    with a rank error of at most ``n / accuracy``.
     """
     v = F.col(target).try_cast("double")
     v = F.when(~F.isnan(v), v)
     vals = df.select(*by, v.alias("v"))
-    q = (F.percentile_approx("v", [0.25, 0.75], accuracy) if approximate else F.percentile("v", [0.25, 0.75]))
-    stats = _group(vals, by).agg(F.count("v").alias("n"), q.alias("q"))
+    if bracketed and not approximate:
+        found = exact_quantiles(vals, "v", [0.25, 0.75], by)
+        groups = _group(vals, by).agg(F.count("v").alias("n_all"))
+        joined = _join_per_group(groups, found, by)
+        stats = joined.select(*by, F.col("n_all").alias("n"), F.array("q0", "q1").alias("q"))
+    else:
+        q = (F.percentile_approx("v", [0.25, 0.75], accuracy) if approximate else F.percentile("v", [0.25, 0.75]))
+        stats = _group(vals, by).agg(F.count("v").alias("n"), q.alias("q"))
     q1, q3 = F.col("q")[0], F.col("q")[1]
     iqr = q3 - q1
     usable = (F.col("n") > 0) & (q3 != q1)
@@ -162,7 +172,7 @@ def quartile_fences(df: DataFrame, target: str, by: Sequence[str] = (), approxim
 
 
 def outliers(df: DataFrame, target: str = "total_qty", by: Sequence[str] = (),
-             approximate: bool = False) -> DataFrame:
+             approximate: bool = False, bracketed: bool = False) -> DataFrame:
     """Target values strictly outside the interquartile fences of the whole dataset (or group).
 
     No values: warning with count 0. Equal quartiles: info with count 0. Absent
@@ -172,7 +182,7 @@ def outliers(df: DataFrame, target: str = "total_qty", by: Sequence[str] = (),
         out = _group(df, by).agg(F.count(F.lit(1)).cast("long").alias("count"))
         return out.select(*by, F.lit("error").alias("severity"), "count",
                           F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
-    fences = quartile_fences(df, target, by, approximate)
+    fences = quartile_fences(df, target, by, approximate, bracketed=bracketed)
     v = F.col(target).try_cast("double")
     v = F.when(~F.isnan(v), v)
     if not by:

@@ -106,3 +106,26 @@ def test_grouped_checks_equal_per_group_checks(spark, data_root, check):
     first = sorted(grouped)[0]
     alone = fns[check](up.where(F.col("upload_id") == first).drop("upload_id"), ()).first()["count"]
     assert grouped[first] == alone
+
+
+def test_bracketed_quartiles_equal_spark_percentile(spark):
+    from shipcast.operators.quantiles import exact_quantiles
+    # Made-up values: ties, a tiny group, a single-value group and NaN.
+    rows = [(g, float((i * 7919) % (97 if g == 3 else 1_000_003)) / 3.0) for g, n in ((0, 1), (1, 2), (2, 5), (3, 30_000))
+            for i in range(n)] + [(4, float("nan"))]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: (r.n, r.q0, r.q1) for r in exact_quantiles(df, "x", [0.25, 0.75], ["g"]).collect()}
+    want = {r.g: (r.n, r.q[0], r.q[1]) for r in df.where(~F.isnan("x")).groupBy("g").agg(
+        F.count("x").alias("n"), F.percentile("x", [0.25, 0.75]).alias("q")).collect()}
+    assert got == want
+
+
+def test_bracketed_outlier_check_equals_exact(spark, data_root):
+    up = spark.read.parquet(f"{data_root}/odd/weekly_uploads.parquet")
+    a = one(Q.outliers(up, "total_qty"))
+    b = one(Q.outliers(up, "total_qty", bracketed=True))
+    assert (a.severity, a["count"], a.lower, a.upper) == (b.severity, b["count"], b.lower, b.upper)
+    ga = {r.upload_id: (r["count"], r.lower, r.upper) for r in Q.outliers(up, "total_qty", ("upload_id",)).collect()}
+    gb = {r.upload_id: (r["count"], r.lower, r.upper)
+          for r in Q.outliers(up, "total_qty", ("upload_id",), bracketed=True).collect()}
+    assert ga == gb
