@@ -11,7 +11,7 @@ from shipcast.operators import clean as C
 from shipcast.operators import rollup as R
 from shipcast.operators.features import zero_filled_panel
 from shipcast.session import run_folder
-from shipcast.sources.sinks import input_version, staged, write_and_reload
+from shipcast.sources.sinks import input_version, register_stage, staged, write_and_reload
 from shipcast.sources.tables import read_table
 
 
@@ -59,13 +59,28 @@ def run_weekly_job(spark: SparkSession, raw: DataFrame, out_dir: str, min_date_s
 
 
 def clean_shipment_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw yearly shipment files to the stored clean line table."""
-    return run_clean_job(spark, raw_lines(spark, data_dir), run_folder(spark, "clean_shipment_files"))
+    """Raw yearly shipment files to the stored clean line table.
+
+    The stored table then also serves later queries over the same input.
+    """
+    out = run_folder(spark, "clean_shipment_files")
+    clean = run_clean_job(spark, raw_lines(spark, data_dir), out)
+    register_stage(spark, "clean_lines", _lines_version(spark, data_dir), f"{out}/clean_lines")
+    return clean
 
 
 def build_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines rolled up to the stored, validated weekly panel."""
-    return run_weekly_job(spark, raw_lines(spark, data_dir), run_folder(spark, "build_weekly_panel"))
+    """Clean lines rolled up to the stored, validated weekly panel.
+
+    The stored clean lines and panel then also serve later queries over the
+    same input, as a stored weekly table is reused instead of rebuilt.
+    """
+    out = run_folder(spark, "build_weekly_panel")
+    panel = run_weekly_job(spark, raw_lines(spark, data_dir), out)
+    version = _lines_version(spark, data_dir)
+    register_stage(spark, "clean_lines", version, f"{out}/clean_lines")
+    register_stage(spark, "weekly_panel", version, f"{out}/weekly_panel")
+    return panel
 
 
 def lines_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,8 @@ def staged(spark: SparkSession, name: str, inputs: tuple, build) -> DataFrame:
         write_table(build(), path)
         _STAGES[key] = path
     return spark.read.parquet(path)
+
+
+def register_stage(spark: SparkSession, name: str, inputs: tuple, path: str) -> None:
+    """Record a table a job has just stored as the stage for ``inputs``, so later queries reuse it."""
+    _STAGES[(spark.sparkContext.applicationId, name, inputs)] = path
