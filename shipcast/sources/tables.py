@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 TABLES = ("shipment_lines", "weekly_uploads", "forecast_requests", "run_events", "holiday_calendar")
 
 
+# Stored bytes of a fact table per parsing task when a small scan is spread out:
+# about a second of parsing per task, so a small table is not cut into thousands.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
 # Fact tables whose rows are parsed and typed row by row after the scan.
 FACT_TABLES = ("shipment_lines", "weekly_uploads")
 
@@ -43,7 +47,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
     scan; Spark sorts rows before dealing them so that a recomputed task sends
     every row to the same place.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max(1, size // SPREAD_BYTES_PER_TASK))
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
