@@ -90,6 +90,11 @@ def non_negative_line() -> F.Column:
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
+    """Clean shipment lines from raw export lines (lazy); see ``clean_typed_lines``."""
+    return clean_typed_lines(type_lines(raw))
+
+
+def clean_typed_lines(typed: DataFrame) -> DataFrame:
     """Clean shipment lines from raw export lines (lazy).
 
     Typing, then drop lines missing any business value, then lines with a
@@ -98,7 +103,6 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     does not depend on row order. Map-side partial aggregation drops repeats
     inside each input split before the shuffle.
     """
-    typed = type_lines(raw)
     if "source_file" not in typed.columns:
         typed = typed.withColumn("source_file", F.lit(None).cast("string"))
     # Usability depends on the business key alone, so it is carried through the

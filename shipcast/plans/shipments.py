@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shipcast.functions.bands import compact_number
@@ -14,6 +16,8 @@ from shipcast.session import run_folder
 from shipcast.sources.sinks import input_version, register_stage, staged, write_and_reload
 from shipcast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shipment_lines")
@@ -40,12 +44,18 @@ def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean job: check the raw contract, clean, store the clean lines and check them.
 
-    Fails naming every absent raw column, logs the number of missing or
-    unparsable ship dates, writes ``<out_dir>/clean_lines`` and fails if the
-    stored table breaks the clean contract.
+    Fails naming every absent raw column, writes ``<out_dir>/clean_lines``, logs
+    the number of missing or unparsable ship dates and fails if the stored table
+    breaks the clean contract. The ship-date count is observed while the clean
+    table is written, so the raw lines are read once.
     """
-    C.validate_raw(raw)
-    clean = write_and_reload(spark, C.clean_lines(raw), f"{out_dir}/clean_lines")
+    C.require_columns(C.normalize_headers(raw), C.RAW_COLUMNS, "raw shipment lines")
+    observed = Observation("raw shipment lines")
+    typed = C.type_lines(raw).observe(observed, F.count_if(F.col("ship_date").isNull()).alias("bad_ship_dates"))
+    clean = write_and_reload(spark, C.clean_typed_lines(typed), f"{out_dir}/clean_lines")
+    bad = observed.get["bad_ship_dates"]
+    if bad:
+        log.warning("%d raw lines have a missing or unparsable ship date", bad)
     C.validate_clean(clean)
     return clean
 
