@@ -181,6 +181,20 @@ def clean_contract(typed: DataFrame) -> DataFrame:
         for i, r in enumerate(rules)])))
 
 
+def row_rule_columns() -> list[F.Column]:
+    """Per-row clean-table rules as counting aggregates (for ``observe`` while writing)."""
+    keys = [F.col(c) for c in KEY_COLUMNS]
+    null_any = F.col("ship_date").isNull()
+    nan_any = F.lit(False)
+    for k in keys:
+        null_any = null_any | k.isNull()
+        nan_any = nan_any | (F.upper(k) == "NAN") | (k == "")
+    negative = (F.col("total_qty") < 0) | (F.col("total_cbm") < 0)
+    return [F.count_if(null_any).alias("null_values"),
+            F.count_if(F.coalesce(nan_any, F.lit(False))).alias("nan_keys"),
+            F.count_if(F.coalesce(negative, F.lit(False))).alias("negative_values")]
+
+
 def validate_clean(clean: DataFrame) -> None:
     """Raise ``ValueError`` on the first broken clean-table rule."""
     for row in clean_contract(clean).orderBy("position").collect():

@@ -46,17 +46,22 @@ def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
 
     Fails naming every absent raw column, writes ``<out_dir>/clean_lines``, logs
     the number of missing or unparsable ship dates and fails if the stored table
-    breaks the clean contract. The ship-date count is observed while the clean
-    table is written, so the raw lines are read once.
+    breaks the clean contract. The ship-date count and the per-row clean rules
+    are observed while the table is written, so the raw lines are read once and
+    the stored table is not read again; the business key is unique by
+    construction (each stored row is one group of the de-duplication).
     """
     C.require_columns(C.normalize_headers(raw), C.RAW_COLUMNS, "raw shipment lines")
-    observed = Observation("raw shipment lines")
-    typed = C.type_lines(raw).observe(observed, F.count_if(F.col("ship_date").isNull()).alias("bad_ship_dates"))
-    clean = write_and_reload(spark, C.clean_typed_lines(typed), f"{out_dir}/clean_lines")
-    bad = observed.get["bad_ship_dates"]
+    raw_seen, clean_seen = Observation("raw shipment lines"), Observation("clean shipment lines")
+    typed = C.type_lines(raw).observe(raw_seen, F.count_if(F.col("ship_date").isNull()).alias("bad_ship_dates"))
+    checked = C.clean_typed_lines(typed).observe(clean_seen, *C.row_rule_columns())
+    clean = write_and_reload(spark, checked, f"{out_dir}/clean_lines")
+    bad = raw_seen.get["bad_ship_dates"]
     if bad:
         log.warning("%d raw lines have a missing or unparsable ship date", bad)
-    C.validate_clean(clean)
+    broken = {rule: n for rule, n in clean_seen.get.items() if n}
+    if broken:
+        raise ValueError(f"clean contract broken: {broken}")
     return clean
 
 
