@@ -25,6 +25,15 @@ def capacity_status(value: Column, capacity: float = DEFAULT_WEEKLY_CAPACITY_CBM
             .otherwise("Within capacity"))
 
 
+def capacity_status_of(value: Column, capacity: Column) -> Column:
+    """Capacity status against a per-row capacity column (same bands as ``capacity_status``)."""
+    ratio = value / capacity
+    return (F.when(capacity.isNull() | (capacity <= 0), "No threshold")
+            .when(ratio >= OVER_CAPACITY_RATIO, "Over capacity")
+            .when(ratio >= NEAR_CAPACITY_RATIO, "Near capacity")
+            .otherwise("Within capacity"))
+
+
 def wmape_status(wmape: Column) -> Column:
     """'High uncertainty' from 0.5, 'Watch' from 0.3, else 'Stable'; NULL stays NULL."""
     return (F.when(wmape.isNull(), F.lit(None).cast("string"))

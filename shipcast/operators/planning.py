@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipcast import SERIES_KEYS
-from shipcast.functions.bands import DEFAULT_WEEKLY_CAPACITY_CBM, capacity_status
+from shipcast.functions.bands import DEFAULT_WEEKLY_CAPACITY_CBM, capacity_status, capacity_status_of
 from shipcast.functions.metrics import exact_sum
 
 PLAN_COLUMNS = ("week_start",) + SERIES_KEYS + ("is_holiday_season", "is_tet_season", "total_qty",
@@ -117,6 +117,24 @@ def warehouse_weekly_capacity(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_
                            capacity_status(F.col("predicted_cbm"), capacity).alias("status"))
 
 
+def warehouse_monthly_outlook(plan: DataFrame, weekly_capacity: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
+    """Forecast volume per warehouse and month against that month's capacity.
+
+    A month's capacity is the weekly capacity times the planning weeks whose
+    Monday falls in it (weeks of the plan, over all warehouses), so months
+    with four and five planning weeks compare fairly.
+    """
+    month = F.trunc("week_start", "month")
+    weeks = plan.groupBy(month.alias("month")).agg(F.count_distinct("week_start").alias("weeks"))
+    volume = plan.groupBy("whseid", month.alias("month")).agg(
+        F.coalesce(exact_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
+    capacity = F.col("weeks") * F.lit(float(weekly_capacity))
+    return volume.join(weeks, "month").select(
+        "whseid", "month", "predicted_cbm", F.col("weeks").cast("long").alias("weeks"), capacity.alias("capacity"),
+        (F.col("predicted_cbm") / capacity).alias("utilisation"),
+        capacity_status_of(F.col("predicted_cbm"), capacity).alias("status"))
+
+
 def top_contributors(plan: DataFrame) -> DataFrame:
     """Top brand by forecast quantity, top warehouse by forecast volume and the peak week.
 

@@ -63,6 +63,11 @@ def warehouse_weekly_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.warehouse_weekly_capacity(plan_rows(spark, data_dir))
 
 
+def monthly_capacity_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast volume per warehouse and month against the month's capacity."""
+    return P.warehouse_monthly_outlook(plan_rows(spark, data_dir))
+
+
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top brand by quantity, top warehouse by volume and peak demand week."""
     return P.top_contributors(plan_rows(spark, data_dir))
@@ -142,3 +147,14 @@ FORECAST_DETAIL_ORDERING_SQL = f"""
 SELECT week_start, category, brand, whseid,
        row_number() OVER (ORDER BY week_start, category, brand, whseid) AS position
 FROM ({JOIN_TARGET_PREDICTIONS_SQL}) p"""
+
+MONTHLY_CAPACITY_OUTLOOK_SQL = f"""
+WITH p AS ({JOIN_TARGET_PREDICTIONS_SQL}),
+w AS (SELECT CAST(date_trunc('month', week_start) AS DATE) AS month, count(DISTINCT week_start) AS weeks FROM p GROUP BY 1),
+v AS (SELECT whseid, CAST(date_trunc('month', week_start) AS DATE) AS month,
+             coalesce(sum(predicted_total_cbm), 0.0) AS predicted_cbm FROM p GROUP BY 1, 2)
+SELECT v.whseid, v.month, v.predicted_cbm, w.weeks, w.weeks * 25000.0 AS capacity,
+       v.predicted_cbm / (w.weeks * 25000.0) AS utilisation,
+       CASE WHEN v.predicted_cbm / (w.weeks * 25000.0) >= 1 THEN 'Over capacity'
+            WHEN v.predicted_cbm / (w.weeks * 25000.0) >= 0.85 THEN 'Near capacity' ELSE 'Within capacity' END AS status
+FROM v JOIN w USING (month)"""
