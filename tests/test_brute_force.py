@@ -79,3 +79,15 @@ def test_rejected_requests_are_quarantined_with_a_reason(spark, data_root):
     assert checked.count() == req.count()
     reasons = {r.reason for r in checked.select("reason").distinct().collect()}
     assert {"bad_week", "null_key", "in_history"} <= reasons
+
+
+def test_analyze_job_takes_raw_lines_or_any_table(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    from shipcast.plans.shipments import raw_lines
+    checks = reports.run_analyze_job(spark, raw_lines(spark, data), str(tmp_path / "a")).collect()
+    assert [r.check for r in sorted(checks, key=lambda r: r.position)] == list(Q.SUITE_ORDER)
+    upload = quality.uploads(spark, data).drop("upload_id")
+    checks = reports.run_analyze_job(spark, upload, str(tmp_path / "b")).collect()
+    assert len(checks) == 8
+    events = spark.read.parquet(str(tmp_path / "b" / "run_events"))
+    assert sorted(r.status for r in events.collect()) == ["running", "success"]
