@@ -36,6 +36,8 @@ class FeatureSpec:
     windows: tuple[int, ...] = DEFAULT_WINDOWS
     keys: tuple[str, ...] = field(default=SERIES_KEYS)
     date_col: str = "week_start"
+    # Value of the lag percent change when the second lag is 0 (NULL drops the row).
+    pct_change_fill: float | None = None
 
     @property
     def h(self) -> int:
@@ -110,9 +112,11 @@ def add_history_features(panel: DataFrame, spec: FeatureSpec) -> DataFrame:
     if len(lags) >= 2:
         a, b = F.col(spec.lag_name(lags[0])), F.col(spec.lag_name(lags[1]))
         change = F.try_divide(a - b, b)
+        change = F.when(~F.isnan(change) & (F.abs(change) != float("inf")), change)
+        if spec.pct_change_fill is not None:
+            change = F.when(b == 0, F.lit(float(spec.pct_change_fill))).otherwise(change)
         df = df.select("*", (a - b).alias(f"{spec.target}_lag_diff_{lags[0]}"),
-                       F.when(~F.isnan(change) & (F.abs(change) != float("inf")), change)
-                       .alias(f"{spec.target}_lag_pct_change_{lags[0]}"))
+                       change.alias(f"{spec.target}_lag_pct_change_{lags[0]}"))
     return df
 
 
@@ -121,13 +125,18 @@ def model_frame_columns(spec: FeatureSpec, targets: tuple[str, ...] = TARGETS) -
 
 
 def model_frame(panel: DataFrame, calendar: DataFrame, spec: FeatureSpec = FeatureSpec(),
-                complete_only: bool = True) -> DataFrame:
+                complete_only: bool = True, fill_gaps: bool = False) -> DataFrame:
     """Weekly panel plus calendar, holiday and history features for one target.
 
     With ``complete_only`` (the default) only rows whose columns are all non-NULL
     remain: each series loses its warm-up rows and every row whose percent change
-    is undefined (a zero second lag).
+    is undefined (a zero second lag, unless ``spec.pct_change_fill`` is set).
+    ``fill_gaps`` first puts every series on its complete Monday spine with
+    absent weeks at zero, so lags count weeks instead of rows; the filled weeks
+    become model rows too.
     """
+    if fill_gaps:
+        panel = zero_filled_panel(panel, spec.keys, spec.date_col).drop("filled")
     df = add_history_features(panel, spec)
     df = add_calendar_features(df, spec.date_col)
     df = add_holiday_features(df, calendar, spec.date_col)

@@ -9,6 +9,8 @@ another request" and "not enough history" both show up as a missing feature.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,8 +64,7 @@ def request_features(accepted: DataFrame, history: DataFrame, calendar: DataFram
     asked = accepted.select(batch_col, "week_start", *KEYS, F.lit(None).cast("double").alias(spec.target),
                             "request_id")
     rows = past.unionByName(asked)
-    batch_spec = FeatureSpec(target=spec.target, horizon=spec.horizon, lags=spec.lags, windows=spec.windows,
-                             keys=(batch_col, *spec.keys), date_col=spec.date_col)
+    batch_spec = replace(spec, keys=(batch_col, *spec.keys))
     feats = add_history_features(rows, batch_spec).where(F.col("request_id").isNotNull())
     feats = add_holiday_features(add_calendar_features(feats, spec.date_col), calendar, spec.date_col)
     return feats.select("request_id", batch_col, spec.date_col, *spec.keys,

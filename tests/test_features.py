@@ -119,3 +119,15 @@ def test_zero_filled_panel_keeps_totals(spark):
     out = FE.zero_filled_panel(df).orderBy("week_start").collect()
     assert [r.filled for r in out] == [0, 1, 1, 1, 0]
     assert sum(r.total_qty for r in out) == 3.0
+
+
+def test_gap_filling_counts_weeks(spark):
+    df = spark.createDataFrame([(dt.date(2024, 1, 1) + dt.timedelta(days=7 * w), "A", "B", "C", float(w + 1), 0.1)
+                                for w in (0, 1, 2, 5)], PANEL)
+    spec = FE.FeatureSpec(lags=(1, 2), windows=(2,), pct_change_fill=0.0)
+    rows = FE.model_frame(df, calendar(spark), spec, complete_only=False, fill_gaps=True) \
+        .orderBy("week_start").collect()
+    assert len(rows) == 6
+    last = rows[-1]
+    # Week 5 follows two filled (zero) weeks: lag 1 and lag 2 are 0, so the change uses the fill value.
+    assert (last.total_qty_lag_1, last.total_qty_lag_2, last.total_qty_lag_pct_change_1) == (0.0, 0.0, 0.0)
