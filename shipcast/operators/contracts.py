@@ -95,3 +95,31 @@ def request_batch_contract(requests: DataFrame, history: DataFrame, by: str = "b
     for c in counts:
         valid = valid & (F.col(c) == 0)
     return out.select(by, *[F.col(c).cast("long").alias(c) for c in ["requests", *counts]], valid.alias("valid"))
+
+
+def validate_history(history: DataFrame) -> DataFrame:
+    """A weekly table accepted as scoring history, typed strictly with canonical keys.
+
+    Raises ``ValueError`` naming the first broken rule (empty table, then the
+    rules of ``history_file_contract``). Returns ``week_start`` as a date,
+    canonical keys and both measures as doubles.
+    """
+    checked = history_file_contract(history.withColumn("_table", F.lit(0)), by="_table").first()
+    if checked is None:
+        raise ValueError("scoring history is empty")
+    if not checked.accepted:
+        raise ValueError(f"scoring history rejected: {checked.first_failure}")
+    rows = canonical_rows(history)
+    return rows.select(F.col("week").alias("week_start"), *[F.col(f"key_{k}").alias(k) for k in SERIES_KEYS],
+                       F.col("total_qty").cast("double").alias("total_qty"),
+                       F.col("total_cbm").cast("double").alias("total_cbm"))
+
+
+def validate_request_batch(requests: DataFrame, history: DataFrame) -> None:
+    """Raise ``ValueError`` when a request batch breaks its contract (empty, bad weeks, repeats, overlaps)."""
+    r = request_batch_contract(requests.withColumn("_batch", F.lit(0)), history, by="_batch").first()
+    if r is None:
+        raise ValueError("request batch is empty")
+    problems = {c: r[c] for c in ("bad_weeks", "non_mondays", "null_keys", "repeats", "overlaps") if r[c]}
+    if problems:
+        raise ValueError(f"request batch rejected: {problems}")

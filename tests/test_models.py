@@ -94,3 +94,30 @@ def test_second_request_in_a_row_is_not_scorable(spark):
     feats = S.request_features(checked.where(F.col("reason").isNull()), hist, calendar(spark), spec)
     ok = {r.request_id: r.ok for r in feats.select("request_id", S.complete_features(feats, spec).alias("ok")).collect()}
     assert ok == {1: True, 2: False}
+
+
+def test_history_and_batch_guards(spark):
+    from shipcast.operators import contracts as V
+    up = "week_start string, category string, brand string, whseid string, total_qty double, total_cbm double"
+    # Made-up scoring history rows for the test.
+    good = spark.createDataFrame([("2025-01-06", " dry", "alpha", "wh01", 100.0, 10.0),
+                                  ("2025-01-13", "DRY", "Alpha", "WH01", 101.0, 11.0)], up)
+    hist = V.validate_history(good)
+    assert {r.category for r in hist.collect()} == {"DRY"}
+    for bad, rule in ((("2025-01-06", "dry", "a", "w", -1.0, 1.0), "negative_measure"),
+                      (("06/01/2025", "dry", "a", "w", 1.0, 1.0), "bad_week"),
+                      (("2025-01-07", "dry", "a", "w", 1.0, 1.0), "non_monday")):
+        try:
+            V.validate_history(spark.createDataFrame([bad], up))
+        except ValueError as err:
+            assert rule in str(err)
+        else:
+            raise AssertionError(f"{rule} accepted")
+    req = spark.createDataFrame([(1, 1, "2025-01-13", "dry", "alpha", "wh01")], REQ)
+    try:
+        V.validate_request_batch(req, hist)
+    except ValueError as err:
+        assert "overlaps" in str(err)
+    else:
+        raise AssertionError("overlapping request accepted")
+    V.validate_request_batch(spark.createDataFrame([(1, 1, "2025-01-20", "dry", "alpha", "wh01")], REQ), hist)
