@@ -91,3 +91,16 @@ def test_analyze_job_takes_raw_lines_or_any_table(spark, data_root, tmp_path):
     assert len(checks) == 8
     events = spark.read.parquet(str(tmp_path / "b" / "run_events"))
     assert sorted(r.status for r in events.collect()) == ["running", "success"]
+
+
+def test_report_job_writes_an_ordered_document(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    from shipcast.plans.runs import run_events
+    from shipcast.plans.shipments import raw_lines
+    out = str(tmp_path / "report")
+    rows = reports.run_report_job(spark, raw_lines(spark, data), run_events(spark, data), out).collect()
+    sections = [r.section for r in sorted(rows, key=lambda r: (r.section_order, r.position))]
+    order = ["summary", "issues", "metrics", "insights", "actions", "checks"]
+    assert [s for s in order if s in sections] == list(dict.fromkeys(sections))
+    text = [r.value for r in spark.read.text(f"{out}/report_md").collect()]
+    assert text[0] == "## Summary" and any(t.startswith("## Checks") for t in text)
