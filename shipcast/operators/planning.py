@@ -145,10 +145,9 @@ def top_contributors(plan: DataFrame) -> DataFrame:
         if skip_nulls_to_zero:
             total = F.coalesce(total, F.lit(0.0))
         grouped = plan.groupBy(key).agg(total.alias("v"))
-        # Largest total first; on a tie the smallest key, by negating its rank among keys.
-        order = F.dense_rank().over(Window.orderBy(F.desc(key)))
-        return grouped.select("*", order.alias("key_order")).agg(
-            F.max(F.struct("v", "key_order", F.col(key).alias("k"))).alias("b"))
+        # Largest total first, smallest key on a tie: a distributed top-1.
+        best = grouped.orderBy(F.col("v").desc_nulls_last(), F.col(key).asc()).limit(1)
+        return best.select(F.struct("v", F.col(key).alias("k")).alias("b"))
 
     brand = leader("brand", "predicted_total_qty", False)
     whse = leader("whseid", "predicted_total_cbm", True)
