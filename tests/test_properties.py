@@ -44,3 +44,46 @@ def test_history_features_match_brute_force(spark, rows, horizon):
     for g, w in zip(got, want):
         for k, v in w.items():
             assert (g[k] is None and v is None) or abs(g[k] - v) < 1e-9, (k, g[k], v)
+
+
+WHITE = "\t\n\x0b\x0c\r \x85\xa0    　"
+TEXT = st.text(alphabet=st.sampled_from(list("aAnN/ xyzươạ0") + list(WHITE)), max_size=8)
+
+
+def python_key(s):
+    """Canonical key by hand: strip the listed white space, upper-case, blank and tokens to None."""
+    if s is None:
+        return None
+    t = s.strip(WHITE).upper()
+    return None if t in ("", "NA", "N/A", "NAN", "NULL", "NONE") else t
+
+
+@settings(max_examples=10, deadline=None)
+@given(values=st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=40))
+def test_canonical_key_matches_a_plain_definition(spark, values):
+    from shipcast.functions.text import canonical_key
+    # Made-up key texts mixing letters, tokens and Unicode white space.
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.k for r in df.select(canonical_key("s").alias("k")).collect()]
+    assert got == [python_key(v) for v in values]
+
+
+MEASURE = st.one_of(st.none(), st.sampled_from(["1,250", "12d", "NaN", "-", "0,5", " 7 ", "+3", "-2.5", ".5", "5.",
+                                                "1e3", "1E-2", "abc", "", "\xa042\t", "--1", "1.2.3"]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(values=st.lists(MEASURE, min_size=1, max_size=20))
+def test_measure_parsing_matches_a_plain_definition(spark, values):
+    import re
+    from shipcast.functions.text import DECIMAL_NUMBER, parse_measure
+
+    def by_hand(s):
+        if s is None:
+            return None
+        t = s.strip(WHITE)
+        return float(t) if re.fullmatch(DECIMAL_NUMBER.strip("^$"), t) else None
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.v for r in df.select(parse_measure("s").alias("v")).collect()]
+    assert got == [by_hand(v) for v in values]
