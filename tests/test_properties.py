@@ -87,3 +87,30 @@ def test_measure_parsing_matches_a_plain_definition(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.v for r in df.select(parse_measure("s").alias("v")).collect()]
     assert got == [by_hand(v) for v in values]
+
+
+DATE_TEXT = st.builds(
+    lambda y, m, d, t: f"{y:04d}-{m:02d}-{d:02d}" + t,
+    st.integers(1999, 2030), st.integers(0, 13), st.integers(0, 32),
+    st.sampled_from(["", " 00:00:00", " 23:59:59", " 24:00:00", " 12:60:00", "T10:00:00", " 9:00:00", " "]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(values=st.lists(st.one_of(st.none(), DATE_TEXT, st.sampled_from(["TBD", "", "22/07/2024"])),
+                       min_size=1, max_size=30))
+def test_ship_date_parsing_matches_a_plain_definition(spark, values):
+    import re
+    from shipcast.functions.text import parse_ship_date
+
+    def by_hand(s):
+        if s is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", s):
+            return None
+        fmt = "%Y-%m-%d %H:%M:%S" if len(s) > 10 else "%Y-%m-%d"
+        try:
+            return dt.datetime.strptime(s, fmt)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.d for r in df.select(parse_ship_date("s").alias("d")).collect()]
+    assert got == [by_hand(v) for v in values]
