@@ -114,3 +114,32 @@ def test_ship_date_parsing_matches_a_plain_definition(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.d for r in df.select(parse_ship_date("s").alias("d")).collect()]
     assert got == [by_hand(v) for v in values]
+
+
+GAP_ROWS = st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.integers(0, 60)), min_size=1, max_size=25)
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows=GAP_ROWS)
+def test_date_gaps_match_a_spine_by_hand(spark, rows):
+    from shipcast.operators.quality import date_gaps
+    # Made-up (series, day offset) rows; any weekday, so the first expected Monday varies.
+    start = dt.date(2024, 1, 3)
+    data = [(str(start + dt.timedelta(days=d)), g, "b", "w") for g, d in rows]
+    df = spark.createDataFrame(data, "week_start string, category string, brand string, whseid string")
+    got = {r.category: (r.missing_periods, r.first_missing_date)
+           for r in date_gaps(df, "week_start").collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        days = sorted({start + dt.timedelta(days=d) for gg, d in rows if gg == g})
+        if len(days) < 2:
+            continue
+        first = days[0] + dt.timedelta(days=(7 - days[0].weekday()) % 7)
+        expected = []
+        while first <= days[-1]:
+            expected.append(first)
+            first += dt.timedelta(days=7)
+        missing = [d for d in expected if d not in set(days)]
+        if missing:
+            want[g] = (len(missing), missing[0])
+    assert got == want
