@@ -143,3 +143,31 @@ def test_date_gaps_match_a_spine_by_hand(spark, rows):
         if missing:
             want[g] = (len(missing), missing[0])
     assert got == want
+
+
+EVENTS = st.lists(st.tuples(st.sampled_from(["r1", "r2", "r3"]), st.sampled_from(["running", "success", "failed"]),
+                            st.integers(0, 5), st.integers(0, 3)), min_size=1, max_size=20)
+
+
+@settings(max_examples=10, deadline=None)
+@given(events=EVENTS)
+def test_run_states_match_a_replay_by_hand(spark, events):
+    from shipcast.operators.recorder import EVENT_SCHEMA
+    from shipcast.operators.runs import run_states
+    t0 = dt.datetime(2025, 1, 1)
+    # Made-up event log: ids follow list order, times may tie or go backwards, some events repeat.
+    rows = [(i, run, "train", status, t0 + dt.timedelta(minutes=m), t0, f"c{i}", None, None, f"out{i}", None)
+            for i, (run, status, m, _) in enumerate(events)]
+    rows += [rows[i] for i, (_, _, _, rep) in enumerate(events) if rep == 0]
+    df = spark.createDataFrame(rows, EVENT_SCHEMA)
+    got = {r.run_id: (r.status, r.started_at, r.finished_at, r.config_path, r.report_path)
+           for r in run_states(df).collect()}
+    want = {}
+    for run in {r[1] for r in rows}:
+        mine = sorted({r for r in rows if r[1] == run}, key=lambda r: (r[4], r[0]))
+        starts = [r for r in mine if r[3] == "running"]
+        ends = [r for r in mine if r[3] in ("success", "failed")]
+        end = ends[-1] if ends else None
+        want[run] = (end[3] if end else "running", starts[0][4] if starts else None, end[4] if end else None,
+                     mine[0][6], end[9] if end else None)
+    assert got == want
