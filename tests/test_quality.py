@@ -129,3 +129,18 @@ def test_bracketed_outlier_check_equals_exact(spark, data_root):
     gb = {r.upload_id: (r["count"], r.lower, r.upper)
           for r in Q.outliers(up, "total_qty", ("upload_id",), bracketed=True).collect()}
     assert ga == gb
+
+
+def test_approximate_outliers_count_outside_their_own_fences(spark, data_root):
+    up = spark.read.parquet(f"{data_root}/odd/weekly_uploads.parquet")
+    r = one(Q.outliers(up, "total_qty", approximate=True))
+    vals = [x.total_qty for x in up.select("total_qty").collect()
+            if x.total_qty is not None and x.total_qty == x.total_qty]
+    assert r["count"] == sum(1 for v in vals if v < r.lower or v > r.upper)
+    iqr = (r.upper - r.lower) / 4
+    q1 = r.lower + 1.5 * iqr
+    ranks = sorted(vals)
+    lo = sum(1 for v in ranks if v < q1)
+    hi = sum(1 for v in ranks if v <= q1)
+    target = 0.25 * (len(ranks) - 1)
+    assert lo - 0.01 * len(ranks) <= target <= hi + 0.01 * len(ranks)
