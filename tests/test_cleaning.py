@@ -115,3 +115,14 @@ def test_partition_count_does_not_change_result(spark, data_root):
     a = R.weekly_panel(C.clean_lines(lines))
     b = R.weekly_panel(C.clean_lines(lines.repartition(7)))
     assert a.exceptAll(b).count() == 0
+
+
+def test_approximate_coverage_is_within_five_percent(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/shipment_lines.parquet")
+    clean = C.clean_lines(lines)
+    exact = R.coverage_profile(clean).first()
+    approx = R.coverage_profile(clean, approximate=True).first()
+    for c in ("categories", "brands", "warehouses"):
+        assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
+    for c in ("rows", "first_ship_date", "last_ship_date", "total_qty", "total_cbm"):
+        assert approx[c] == exact[c]
