@@ -82,3 +82,21 @@ def test_top_contributors_ties(spark):
             (dt.date(2025, 1, 13), "A", "ABE", "W1", 0, 0, 1.0, 5.0, 1.0, 3.0)]
     r = P.top_contributors(plan(spark, rows)).first()
     assert (r.top_brand, r.top_whseid, r.peak_week) == ("ABE", "W1", dt.date(2025, 1, 6))
+
+
+def test_compact_labels_match_python_formatting(spark, data_root):
+    from shipcast.plans.shipments import compact_number_labels
+
+    def label(v):
+        if v is None:
+            return "N/A"
+        if abs(v) >= 1_000_000:
+            return f"{v / 1_000_000:.2f}M"
+        if abs(v) >= 1_000:
+            return f"{v / 1_000:.1f}K"
+        return f"{v:,.0f}"
+
+    for r in compact_number_labels(spark, f"{data_root}/sf0.001").collect():
+        want = label(r.total_qty)
+        # An exact tie may round either way; compare the numbers when the texts differ.
+        assert r.label == want or (r.label[-1] == want[-1] and abs(float(r.label[:-1]) - float(want[:-1])) <= 0.1)
