@@ -126,3 +126,22 @@ def test_approximate_coverage_is_within_five_percent(spark, data_root):
         assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
     for c in ("rows", "first_ship_date", "last_ship_date", "total_qty", "total_cbm"):
         assert approx[c] == exact[c]
+
+
+def test_weekly_contract_failures(spark):
+    schema = "week_start date, category string, brand string, whseid string, total_qty double, total_cbm double"
+    monday = dt.date(2024, 1, 1)
+    ok = [(monday, "A", "B", "W", 1.0, 1.0), (monday + dt.timedelta(days=371), "A", "B", "W", 1.0, 1.0)]
+    R.validate_weekly(spark.createDataFrame(ok, schema), min_date_span_days=365)
+    cases = {"Monday": ok + [(monday + dt.timedelta(days=1), "A", "B", "W", 1.0, 1.0)],
+             "duplicate": ok + [ok[0]],
+             "negative": ok + [(monday + dt.timedelta(days=7), "A", "B", "W", -1.0, 1.0)],
+             "null key": ok + [(monday + dt.timedelta(days=7), None, "B", "W", 1.0, 1.0)],
+             "spans": ok[:1]}
+    for word, rows in cases.items():
+        try:
+            R.validate_weekly(spark.createDataFrame(rows, schema), min_date_span_days=365)
+        except ValueError as err:
+            assert word in str(err), (word, str(err))
+        else:
+            raise AssertionError(f"{word} accepted")
