@@ -145,3 +145,11 @@ def test_weekly_contract_failures(spark):
             assert word in str(err), (word, str(err))
         else:
             raise AssertionError(f"{word} accepted")
+
+
+def test_clean_rows_per_file_add_up_to_the_clean_table(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/shipment_lines.parquet")
+    clean = C.clean_lines(lines)
+    per_file = C.lines_by_source_file(lines, clean).collect()
+    assert sum(r.clean_rows for r in per_file) == clean.count()
+    assert sum(r.raw_lines for r in per_file) == lines.count()
