@@ -153,3 +153,12 @@ def test_clean_rows_per_file_add_up_to_the_clean_table(spark, data_root):
     per_file = C.lines_by_source_file(lines, clean).collect()
     assert sum(r.clean_rows for r in per_file) == clean.count()
     assert sum(r.raw_lines for r in per_file) == lines.count()
+
+
+def test_monthly_trends_agree_on_grand_totals(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/shipment_lines.parquet")
+    clean = C.clean_lines(lines)
+    by_ship = R.monthly_trend(clean, "ship_date").agg(F.sum("total_qty").alias("q")).first().q
+    by_week = R.monthly_trend(R.weekly_panel(clean), "week_start").agg(F.sum("total_qty").alias("q")).first().q
+    total = clean.agg(F.sum("total_qty").alias("q")).first().q
+    assert abs(by_ship - total) < 1e-6 and abs(by_week - total) < 1e-6
