@@ -162,3 +162,15 @@ def test_monthly_trends_agree_on_grand_totals(spark, data_root):
     by_week = R.monthly_trend(R.weekly_panel(clean), "week_start").agg(F.sum("total_qty").alias("q")).first().q
     total = clean.agg(F.sum("total_qty").alias("q")).first().q
     assert abs(by_ship - total) < 1e-6 and abs(by_week - total) < 1e-6
+
+
+def test_filter_domain_numbers_values_in_code_point_order(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/shipment_lines.parquet")
+    panel = R.weekly_panel(C.clean_lines(lines))
+    rows = R.filter_domain(panel).collect()
+    for dim in ("category", "brand", "whseid"):
+        got = [r.value for r in sorted((r for r in rows if r.dimension == dim), key=lambda r: r.position)]
+        assert got == sorted({x[dim] for x in panel.select(dim).collect()})
+    weeks = {r.dimension: r.value for r in rows if r.dimension in ("first_week", "last_week")}
+    bounds = panel.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b")).first()
+    assert weeks == {"first_week": str(bounds.a), "last_week": str(bounds.b)}
