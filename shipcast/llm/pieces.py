@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Pieces given to the library at a time.
+TOGETHER = 2000
+#: How the vocabularies write a space.
+SPACES = ("Ġ", "▁")
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -32,55 +39,94 @@ WHOLE = Cuts(re.compile(""), re.compile("(?!)"), "")
 class PieceEncoder:
     """Encodes whole texts, giving the library each distinct piece only once.
 
-    Pieces recur far more often than texts; their ids are remembered, up to
-    ``remember`` pieces. With ``decode``, each piece is also decoded again, to tell
-    which texts the ids restore exactly.
+    Pieces recur far more often than texts. The ids of the first ``remember`` pieces
+    are kept, among them nearly all frequent ones; those of later pieces only until
+    the next call. With ``decode``, each piece is also decoded again, to tell which
+    texts the ids restore exactly.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cuts: Cuts, decode: bool = False, remember: int = 400_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, cuts: Cuts, decode: bool = False, remember: int = 600_000) -> None:
         self.tokenizer, self.cuts, self.decode, self.remember = tokenizer, cuts, decode, remember
-        self.forget()
-
-    def forget(self) -> None:
-        self.first: dict[str, int] = {}
-        self.later: dict[str, int] = {}
+        self.begins = np.zeros(tokenizer.get_vocab_size() + 1, dtype=bool)
+        self.begins[[i for token, i in tokenizer.get_vocab().items() if token[:1] in SPACES]] = True
+        #: A text's first piece, which may be encoded differently, is known by itself in a tuple.
+        self.codes: dict[str | tuple[str], int] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
         self.exact = np.zeros(0, dtype=bool)
-
-    def _learn(self, first: set[str], later: set[str]) -> None:
-        new = [*first, *(self.cuts.lead + x for x in later)]
-        if not new:
-            return
-        found = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        n = len(self.ends) - 1
-        self.first.update(zip(first, range(n, n + len(first)), strict=True))
-        self.later.update(zip(later, range(n + len(first), n + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], dtype=np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
-        if self.decode:
-            back = self.tokenizer.decode_batch(found, skip_special_tokens=False)
-            self.exact = np.concatenate([self.exact, [a == b for a, b in zip(new, back, strict=True)]])
+        self.passing: list[str | tuple[str]] = []
+
+    def _forget_passing(self) -> None:
+        for piece in self.passing:
+            del self.codes[piece]
+        if self.passing:
+            known = len(self.codes)
+            self.ends, self.exact = self.ends[:known + 1], self.exact[:known]
+            self.ids = self.ids[:self.ends[-1]]
+        self.passing = []
+
+    def _ids_of(self, pieces: list[str], joined: bool) -> tuple[list[int], np.ndarray, list[bool]]:
+        """Sizes, ids and exactness of ``pieces``, which are encoded as one text if ``joined``.
+
+        There, every piece begins with the one token that holds its space; should the
+        count of such tokens be another, the pieces are encoded one by one after all.
+        """
+        if joined:
+            text = self.cuts.lead + " ".join(pieces)
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            starts = np.flatnonzero(self.begins[ids])
+            back = self.decode and self.tokenizer.decode(ids, skip_special_tokens=False) == text
+            if len(starts) == len(pieces) and (back or not self.decode):
+                return np.diff(np.append(starts, len(ids))).tolist(), np.array(ids, dtype=np.uint32), [back] * len(pieces)
+        pieces = [self.cuts.lead + p for p in pieces] if joined else pieces
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        back = self.tokenizer.decode_batch(found, skip_special_tokens=False) if self.decode else pieces
+        return (list(map(len, found)), np.fromiter(chain.from_iterable(found), np.uint32),
+                list(map(str.__eq__, pieces, back)))
+
+    def _learn(self, new: list[str | tuple[str]]) -> None:
+        plain = [p for p in new if isinstance(p, str) and p and not p[-1].isspace() and " " not in p and "▁" not in p]
+        seen = set(plain)
+        other = [p for p in new if p not in seen]
+        new, sizes, ids, exact = plain + other, [], [], []
+        for pieces, joined in ((plain, True), ([p[0] if isinstance(p, tuple) else self.cuts.lead + p for p in other], False)):
+            for start in range(0, len(pieces), TOGETHER):
+                for all_of, part in zip((sizes, ids, exact), self._ids_of(pieces[start:start + TOGETHER], joined), strict=True):
+                    all_of.extend([part] if all_of is ids else part)
+        self.codes.update(zip(new, count(len(self.codes))))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+        self.exact = np.concatenate([self.exact, np.array(exact, dtype=bool)])
+        if len(self.codes) > self.remember:
+            self.passing = new
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
         """Per text: its token ids, without special tokens, and whether they are known to decode to the text."""
-        if len(self.ends) > self.remember:
-            self.forget()
+        self._forget_passing()
         cut = [self.cuts.space.split(t) if self.cuts.unusual.search(t) else t.split(" ") for t in texts]
-        self._learn({c[0] for c in cut}.difference(self.first), {p for c in cut for p in c[1:]}.difference(self.later))
-        return [self._encoded(c) for c in cut]
-
-    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, bool]:
-        codes = np.fromiter(map(self.later.get, pieces, [0] * len(pieces)), np.int64, len(pieces))
-        codes[0] = self.first[pieces[0]]
+        for pieces in cut:
+            pieces[0] = (pieces[0],)
+        flat = list(chain.from_iterable(cut))
+        codes = np.fromiter(map(self.codes.get, flat, repeat(-1)), np.int64, len(flat))
+        missing = np.flatnonzero(codes < 0).tolist()
+        if missing:
+            self._learn(list(dict.fromkeys(flat[i] for i in missing)))
+            codes[missing] = [self.codes[flat[i]] for i in missing]
         starts = self.ends[codes]
         sizes = self.ends[codes + 1] - starts
-        shift = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        return self.ids[shift + np.arange(len(shift))], self.decode and bool(self.exact[codes].all())
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        last = np.cumsum([len(c) for c in cut]) - 1
+        exact = np.logical_and.reduceat(self.exact[codes], last - [len(c) - 1 for c in cut]) if self.decode and cut else last < 0
+        return list(zip(np.split(ids, ends[last[:-1]]), exact.tolist(), strict=True)) if cut else []
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoder(path: str) -> PieceEncoder:
-    """Encoder for a byte-level tokenizer file; the text of a special token is ordinary text to it."""
+    """Encoder for a byte-level tokenizer file; the text of a special token is ordinary text to it.
+
+    A Python worker keeps it, and the pieces it knows, from one task to the next.
+    """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return PieceEncoder(tokenizer, BYTE_LEVEL)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -95,6 +96,7 @@ def build_tokenizer(data: bytes) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
 def piece_encoder(data: bytes) -> PieceEncoder:
     """Encoder of whole texts that also tells which of them decoding restores."""
     model = read_model(data)
