@@ -11,11 +11,11 @@ from shipcast.llm.common import stored
 def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
     """Add to each link the least neighbour of its node.
 
-    Joining on the negated key gives both sides a shuffle of their own, so that
+    Joining on the inverted key gives both sides a shuffle of their own, so that
     adaptive execution can split the links of a hub over many tasks.
     """
-    return (links.withColumn("key", -F.col("node"))
-            .join(least.select((-F.col("node")).alias("key"), "least"), "key").drop("key"))
+    return (links.withColumn("key", F.bitwise_not("node"))
+            .join(least.select(F.bitwise_not("node").alias("key"), "least"), "key").drop("key"))
 
 
 def components(links: DataFrame) -> DataFrame:

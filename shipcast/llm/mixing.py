@@ -87,7 +87,7 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, pd.Series], rounds: int = 10
     for _ in range(rounds):
         worst = 0.0
         for code, wanted in codes.values():
-            now = np.bincount(code, weights=mass, minlength=len(wanted))
+            now = np.bincount(code, weights=mass, minlength=len(wanted)).astype(float)
             worst = max(worst, np.abs(now - wanted).max(initial=0))
             mass = mass * np.divide(wanted, now, out=np.zeros_like(now), where=now > 0)[code]
         if worst < 1e-10:

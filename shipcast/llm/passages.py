@@ -89,7 +89,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Windows are compared in two steps, so that few of them are shuffled: anchors
     that occur in one document only rule out all their windows; the hashes of the
-    rest are counted. Both texts' uses share one shuffle.
+    rest are counted. Both uses of the texts share one shuffle, and joining on
+    inverted hashes lets adaptive execution split those that very many documents have.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     docs = docs.select("doc_id", order.alias("rank"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -105,8 +106,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     held = docs.select("rank", "key", "text").mapInArrow(anchors, f"{rank_and_key}, anchor long")
     shared = (held.groupBy("anchor").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
-              .filter("least < most").select((-F.col("anchor")).alias("minus")))
-    by_doc = (held.withColumn("minus", -F.col("anchor")).join(shared, "minus", "left_semi")
+              .filter("least < most").select(F.bitwise_not("anchor").alias("inverted")))
+    by_doc = (held.withColumn("inverted", F.bitwise_not("anchor")).join(shared, "inverted", "left_semi")
               .groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
     dealt = docs.repartition("key")
 
@@ -123,8 +124,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     candidates = (dealt.join(by_doc.hint("shuffle_hash"), "key").select("rank", "key", "text", "anchors")
                   .mapInArrow(windows, f"{rank_and_key}, start int, hash long"))
     first = (candidates.groupBy("hash").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
-             .filter("least < most").select((-F.col("hash")).alias("minus"), "least"))
-    repeated = (candidates.withColumn("minus", -F.col("hash")).join(first, "minus").filter("least < rank")
+             .filter("least < most").select(F.bitwise_not("hash").alias("inverted"), "least"))
+    repeated = (candidates.withColumn("inverted", F.bitwise_not("hash")).join(first, "inverted").filter("least < rank")
                 .groupBy("key").agg(F.collect_set("start").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
