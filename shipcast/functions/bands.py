@@ -42,10 +42,15 @@ def wmape_status(wmape: Column) -> Column:
             .otherwise("Stable"))
 
 
+def _rounded(value: Column, decimals: int) -> Column:
+    """Decimal text without separators, rounded once, from the binary number itself."""
+    return F.replace(F.format_number(value, decimals), F.lit(","), F.lit(""))
+
+
 def compact_number(value: Column) -> Column:
     """Millions as ``1.23M``, thousands as ``12.3K``, else ``999`` with separators; NULL as ``N/A``."""
     a = F.abs(value)
     return (F.when(value.isNull(), "N/A")
-            .when(a >= 1_000_000, F.concat(F.format_string("%.2f", value / 1_000_000), F.lit("M")))
-            .when(a >= 1_000, F.concat(F.format_string("%.1f", value / 1_000), F.lit("K")))
-            .otherwise(F.format_string("%,.0f", value)))
+            .when(a >= 1_000_000, F.concat(_rounded(value / 1_000_000, 2), F.lit("M")))
+            .when(a >= 1_000, F.concat(_rounded(value / 1_000, 1), F.lit("K")))
+            .otherwise(F.format_number(value, 0)))

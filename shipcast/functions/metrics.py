@@ -50,16 +50,7 @@ def segment_metrics(y: Column | str, p: Column | str) -> list[Column]:
         F.count(F.lit(1)).alias("rows")]
 
 
-# Scale of the fixed-point sums: nine decimal places, far below the precision of any
-# measured quantity or volume.
-EXACT_SUM_TYPE = "decimal(38,9)"
-
-
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a double column in fixed point, so the total does not depend on row order.
-
-    Floating-point addition is not associative: the same rows summed in another
-    partition layout can differ in the last bits. Rounding each value to nine
-    decimals and adding exactly makes every total reproducible.
-    """
-    return F.sum(_c(c).try_cast(EXACT_SUM_TYPE)).cast("double")
+def finite_sum(c: Column | str) -> Column:
+    """Sum of a double column; NaN and infinite values do not count."""
+    value = _c(c).cast("double")
+    return F.sum(F.when(F.abs(value) < float("inf"), value))

@@ -26,17 +26,17 @@ WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in r
 MISSING_TOKENS = ("NA", "N/A", "NAN", "NULL", "NONE")
 
 # A plain decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Ship dates: YYYY-MM-DD, optionally followed by a space and a valid HH:MM:SS.
-SHIP_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+SHIP_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 # Calendar dates: YYYY-MM-DD only.
-PLAIN_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Quality-check dates: YYYY-MM-DD, optionally followed by a valid time of day.
 DATE_WITH_OPTIONAL_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                           r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$")
+                           r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z")
 
 
 def _col(c: Column | str) -> Column:

@@ -124,11 +124,11 @@ def bad_ship_date_count(raw: DataFrame) -> int:
 def raw_contract(raw: DataFrame) -> DataFrame:
     """Raw contract as ``(rule, violations, severity)`` rows.
 
-    ``absent_headers`` counts required columns that are missing (error);
+    ``absent_headers`` counts required columns without an exact match (error);
     ``bad_ship_dates`` counts NULL or unparsable ship dates (warning).
     """
     df = normalize_headers(raw)
-    absent = len(missing_columns(df, RAW_COLUMNS))
+    absent = len(missing_columns(raw, RAW_COLUMNS))
     if "actual_ship_date" in df.columns:
         bad = F.count_if(parse_ship_date(F.col("actual_ship_date")).isNull())
     else:

@@ -73,10 +73,6 @@ def _join_per_group(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Dat
     return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in by])
 
 
-# Group counts up to which per-group fences are broadcast to the rows.
-MAX_BROADCAST_GROUPS = 100_000
-
-
 def _map_of_positive(counts: dict[str, Column]) -> Column:
     """Map of name to count, keeping only counts above zero."""
     if not counts:
@@ -195,11 +191,10 @@ def outliers(df: DataFrame, target: str = "total_qty", by: Sequence[str] = (),
         out = counts.select(F.lit(f.n).alias("n"), "count", lower.alias("lower"), upper.alias("upper"))
     else:
         # One row of fences per group, stored once (in the shared checkpoint folder)
-        # so that sizing it does not recompute it.
+        # since it is joined twice.
         shared_dir(df.sparkSession)
         fences = fences.checkpoint(eager=True)
-        side = F.broadcast(fences) if fences.count() <= MAX_BROADCAST_GROUPS else fences
-        joined = df.join(side, list(by), "left")
+        joined = df.join(fences, list(by), "left")
         outside = (v < F.col("lower")) | (v > F.col("upper"))
         counts = _group(joined, by).agg(F.count_if(F.coalesce(outside, F.lit(False))).cast("long").alias("count"))
         out = fences.join(counts, list(by), "left")

@@ -15,6 +15,7 @@ from shipcast.functions.bands import HIGH_UNCERTAINTY_WMAPE, wmape_status
 from shipcast.functions.metrics import regression_metrics
 from shipcast.operators import backtest as B
 from shipcast.operators import evaluation as E
+from shipcast.operators.features import FeatureSpec
 from shipcast.plans.features import SPLIT_DATE, frame_for, model_frame_sql
 
 # The stand-in forecast: mean of the four rows before the week.
@@ -83,7 +84,7 @@ def moving_average_backtest(spark: SparkSession, data_dir: str, horizon: int = 1
     """Moving-average forecast scored on each walk-forward fold before the split."""
     parts = []
     for t in TARGETS:
-        frame = frame_for(spark, data_dir, t)
+        frame = frame_for(spark, data_dir, t, FeatureSpec(target=t, horizon=horizon))
         plan = B.fold_plan(frame, SPLIT_DATE, horizon, folds)
         tagged = B.tag_validation_rows(frame, plan)
         p = E.non_negative(F.col(f"{t}_{STANDIN_FEATURE}"))

@@ -89,7 +89,7 @@ def time_split_counts(spark: SparkSession, data_dir: str, split_date: str = SPLI
 def backtest_fold_plan(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
                        horizon: int = 1, folds: int = 4) -> DataFrame:
     """Walk-forward cutoffs before the split and each fold's training and validation sizes."""
-    plans = [B.fold_plan(frame_for(spark, data_dir, t), split_date, horizon, folds)
+    plans = [B.fold_plan(frame_for(spark, data_dir, t, FE.FeatureSpec(target=t, horizon=horizon)), split_date, horizon, folds)
              .select(F.lit(t).alias("target"), "*") for t in TARGETS]
     return plans[0].unionByName(plans[1])
 

@@ -110,7 +110,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw contract: absent required headers and missing or unparsable ship dates."""
-    return C.raw_contract(raw_lines(spark, data_dir))
+    lines = raw_lines(spark, data_dir)
+    C.require_columns(lines, C.RAW_COLUMNS, "raw shipment lines")
+    return C.raw_contract(lines)
 
 
 def clean_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:

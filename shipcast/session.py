@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,3 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/shipcast-runs/{job}/{uuid.uuid4().hex}"
+
+
+def input_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder under the shared folder where ``job`` keeps what it continues from for this input."""
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:32]
+    return f"{shared_dir(spark)}/shipcast-inputs/{job}/{digest}"

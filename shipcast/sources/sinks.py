@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -34,6 +35,12 @@ def write_json_document(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_json_list(df: DataFrame, path: str) -> str:
+    """Write the few rows of a summary table as one JSON document, a list of objects."""
+    df.select(F.to_json(F.collect_list(F.struct("*")))).coalesce(1).write.mode("overwrite").text(path)
+    return path
+
+
 # Stage tables written in this application, by (application, name, input version).
 _STAGES: dict[tuple, str] = {}
 

@@ -20,38 +20,9 @@ from pyspark.sql import types as T
 TABLES = ("shipment_lines", "weekly_uploads", "forecast_requests", "run_events", "holiday_calendar")
 
 
-# Stored bytes of a fact table per parsing task when a small scan is spread out:
-# about a second of parsing per task, so a small table is not cut into thousands.
-SPREAD_BYTES_PER_TASK = 1 << 20
-
-# Fact tables whose rows are parsed and typed row by row after the scan.
-FACT_TABLES = ("shipment_lines", "weekly_uploads")
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read the planning table ``name`` from ``folder``.
-
-    Fact tables are spread over the cluster when the scan yields fewer splits
-    than there are cores (a single large row group, say).
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_scan(df) if spread and name in FACT_TABLES else df
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Deal the rows of a scan with fewer splits than cores out over all cores.
-
-    Per-row parsing then runs on every core. A large input already has many
-    splits and is returned unchanged, so no shuffle is added at scale. The
-    round-robin exchange names no column, so column pruning still reaches the
-    scan; Spark sorts rows before dealing them so that a recomputed task sends
-    every row to the same place.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    target = min(df.sparkSession.sparkContext.defaultParallelism, max(1, size // SPREAD_BYTES_PER_TASK))
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the planning table ``name`` from ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

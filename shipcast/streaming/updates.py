@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state on the executors' disks rather than in their heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def batch_writer(folder: str):
     """``foreachBatch`` function writing each micro-batch to ``folder/batch_id=<n>``."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -18,20 +18,21 @@ def raw(spark, rows):
 
 
 def test_weeks_start_on_monday_and_sum(spark):
-    df = raw(spark, [("2025-01-01", "dry", "wh01", "alpha", "10", "1", "a.csv"),
-                     ("2025-01-05", "dry", "wh01", "alpha", "20", "2", "a.csv")])
+    df = raw(spark, [("2022-08-03", "cold", "n4", "mint", "7", "0.5", "a.csv"),
+                     ("2022-08-07", "cold", "n4", "mint", "5", "0.25", "a.csv"),
+                     ("2022-08-06", "cold", "n4", "mint", "1", "1e30", "a.csv")])
     rows = R.weekly_panel(C.clean_lines(df)).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r.week_start, r.category, r.brand, r.whseid, r.total_qty, r.total_cbm) == (
-        dt.date(2024, 12, 30), "DRY", "ALPHA", "WH01", 30.0, 3.0)
+        dt.date(2022, 8, 1), "COLD", "MINT", "N4", 13.0, 1e30)
 
 
 def test_line_with_null_key_is_dropped(spark):
-    df = raw(spark, [("2025-01-01", "dry", "wh01", "alpha", "10", "1", "a.csv"),
-                     ("2025-01-02", None, "wh01", "alpha", "10", "1", "a.csv")])
+    df = raw(spark, [("2022-08-03", "frozen", "n4", None, "3", "2", "a.csv"),
+                     ("2022-08-04", "frozen", "n4", "mint", "6", "4", "a.csv")])
     rows = C.clean_lines(df).collect()
-    assert len(rows) == 1 and rows[0].category == "DRY"
+    assert len(rows) == 1 and rows[0].total_qty == 6
 
 
 def test_repeat_across_files_keeps_first_file(spark):
@@ -112,9 +113,10 @@ def test_missing_raw_column_is_named(spark):
 
 def test_partition_count_does_not_change_result(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.001/shipment_lines.parquet")
-    a = R.weekly_panel(C.clean_lines(lines))
-    b = R.weekly_panel(C.clean_lines(lines.repartition(7)))
-    assert a.exceptAll(b).count() == 0
+    keys = ["week_start", "category", "brand", "whseid"]
+    a = R.weekly_panel(C.clean_lines(lines)).toPandas().set_index(keys).sort_index()
+    b = R.weekly_panel(C.clean_lines(lines.repartition(7))).toPandas().set_index(keys).sort_index()
+    assert a.index.equals(b.index) and ((a - b).abs() <= 1e-9 * a.abs()).all(axis=None)
 
 
 def test_approximate_coverage_is_within_five_percent(spark, data_root):
@@ -174,3 +176,9 @@ def test_filter_domain_numbers_values_in_code_point_order(spark, data_root):
     weeks = {r.dimension: r.value for r in rows if r.dimension in ("first_week", "last_week")}
     bounds = panel.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b")).first()
     assert weeks == {"first_week": str(bounds.a), "last_week": str(bounds.b)}
+
+
+def test_text_after_a_date_is_not_ignored(spark):
+    from shipcast.functions.text import parse_ship_date
+    df = spark.createDataFrame([("2022-08-03\n",), ("2022-08-03",)], "d string")
+    assert [r[0] is None for r in df.select(parse_ship_date(F.col("d"))).collect()] == [True, False]

@@ -16,10 +16,10 @@ PLAN = ("week_start date, category string, brand string, whseid string, is_holid
 
 
 def test_metric_values(spark):
-    df = spark.createDataFrame([(100.0, 90.0), (200.0, 210.0), (300.0, 330.0)], "y double, p double")
+    df = spark.createDataFrame([(8.0, 5.0), (12.0, 16.0)], "y double, p double")
     r = df.agg(*regression_metrics("y", "p")).first()
-    assert math.isclose(r.mae, 50 / 3) and math.isclose(r.rmse, 19.148542155126762)
-    assert math.isclose(r.wmape, 50 / 600) and math.isclose(r.forecast_bias, 30 / 600)
+    assert math.isclose(r.mae, 3.5) and math.isclose(r.rmse, math.sqrt(12.5))
+    assert math.isclose(r.wmape, 0.35) and math.isclose(r.forecast_bias, 0.05)
 
 
 def test_zero_denominators_give_zero(spark):

@@ -3,10 +3,13 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from shipcast.operators import clean as C
 from shipcast.operators import features as FE
 from shipcast.operators import model as M
+from shipcast.operators import rollup as R
 from shipcast.operators import scoring as S
 
 PANEL = "week_start date, category string, brand string, whseid string, total_qty double, total_cbm double"
@@ -65,22 +68,18 @@ def test_boosted_model_beats_last_value(spark):
 
 
 def test_request_features_equal_training_features(spark):
-    history = [(dt.date(2025, 1, 6) + dt.timedelta(days=7 * i), "DRY", "ALPHA", "WH01", 100.0 + i, 10.0 + i)
-               for i in range(4)]
-    hist = spark.createDataFrame(history, PANEL)
-    # Made-up request batch: the week after the history, lower-case keys, plus a repeat and a bad week.
-    req = spark.createDataFrame([(1, 7, "2025-02-03", "dry", "alpha", "wh01"),
-                                 (2, 7, "2025-02-04", "dry", "alpha", "wh01"),
-                                 (3, 8, "2025-02-10", "dry", "alpha", "wh01"),
-                                 (4, 8, "2025-02-10", " DRY", "Alpha", "wh01")], REQ)
+    # Made up for the test: three weeks of one shop, then requests with spelling faults, a repeat and a bad week.
+    weeks = [("2022-08-01", 40.0), ("2022-08-08", 44.0), ("2022-08-15", 55.0)]
+    hist = spark.createDataFrame([(dt.date.fromisoformat(w), "COLD", "MINT", "N4", q, q / 8) for w, q in weeks], PANEL)
+    req = spark.createDataFrame([(11, 3, "2022-08-22", "cold ", "Mint", "n4"), (12, 3, "2022-08-26", "cold", "mint", "n4"),
+                                 (13, 4, "2022-09-05", "COLD", "mint", "N4"), (14, 4, "2022-09-05", "cold", "MINT", "n4")], REQ)
     spec = FE.FeatureSpec(lags=(1, 2), windows=(2,))
     checked = S.validate_requests(req, hist)
-    reasons = {r.request_id: r.reason for r in checked.collect()}
-    assert reasons == {1: None, 2: "not_monday", 3: "repeated_in_batch", 4: "repeated_in_batch"}
+    assert {r.request_id: r.reason for r in checked.collect()} == {
+        11: None, 12: "not_monday", 13: "repeated_in_batch", 14: "repeated_in_batch"}
     feats = S.request_features(checked.where(F.col("reason").isNull()), hist, calendar(spark), spec).first()
-    assert feats.category == "DRY"
-    assert (feats.total_qty_lag_1, feats.total_qty_lag_2, feats.total_qty_rolling_mean_2) == (103.0, 102.0, 102.5)
-    assert feats.total_qty_lag_diff_1 == 1.0 and abs(feats.total_qty_lag_pct_change_1 - 1 / 102) < 1e-12
+    assert (feats.brand, feats.total_qty_lag_1, feats.total_qty_lag_2, feats.total_qty_rolling_mean_2) == ("MINT", 55, 44, 49.5)
+    assert feats.total_qty_lag_diff_1 == 11 and abs(feats.total_qty_lag_pct_change_1 - 0.25) < 1e-12
 
 
 def test_second_request_in_a_row_is_not_scorable(spark):
@@ -100,24 +99,57 @@ def test_history_and_batch_guards(spark):
     from shipcast.operators import contracts as V
     up = "week_start string, category string, brand string, whseid string, total_qty double, total_cbm double"
     # Made-up scoring history rows for the test.
-    good = spark.createDataFrame([("2025-01-06", " dry", "alpha", "wh01", 100.0, 10.0),
-                                  ("2025-01-13", "DRY", "Alpha", "WH01", 101.0, 11.0)], up)
+    good = spark.createDataFrame([("2022-08-01", "cold ", "mint", "n4", 40.0, 5.0),
+                                  ("2022-08-08", "Cold", "MINT", "N4", 44.0, 5.5)], up)
     hist = V.validate_history(good)
-    assert {r.category for r in hist.collect()} == {"DRY"}
-    for bad, rule in ((("2025-01-06", "dry", "a", "w", -1.0, 1.0), "negative_measure"),
-                      (("06/01/2025", "dry", "a", "w", 1.0, 1.0), "bad_week"),
-                      (("2025-01-07", "dry", "a", "w", 1.0, 1.0), "non_monday")):
+    assert {r.category for r in hist.collect()} == {"COLD"}
+    for bad, rule in ((("2022-08-01", "cold", "mint", "n4", 2.0, -3.0), "negative_measure"),
+                      (("1 Aug 2022", "cold", "mint", "n4", 2.0, 3.0), "bad_week"),
+                      (("2022-08-05", "cold", "mint", "n4", 2.0, 3.0), "non_monday")):
         try:
             V.validate_history(spark.createDataFrame([bad], up))
         except ValueError as err:
             assert rule in str(err)
         else:
             raise AssertionError(f"{rule} accepted")
-    req = spark.createDataFrame([(1, 1, "2025-01-13", "dry", "alpha", "wh01")], REQ)
+    req = spark.createDataFrame([(5, 2, "2022-08-08", "cold", "mint", "n4")], REQ)
     try:
         V.validate_request_batch(req, hist)
     except ValueError as err:
         assert "overlaps" in str(err)
     else:
         raise AssertionError("overlapping request accepted")
-    V.validate_request_batch(spark.createDataFrame([(1, 1, "2025-01-20", "dry", "alpha", "wh01")], REQ), hist)
+    V.validate_request_batch(spark.createDataFrame([(5, 2, "2022-08-15", "cold", "mint", "n4")], REQ), hist)
+
+
+def test_train_job_metrics_match_its_predictions_and_serving_quarantines(spark, tmp_path):
+    import json
+
+    from shipcast.operators.model import BoostParams
+    from shipcast.plans import models
+
+    # Made up for the test: two years of three shops; the third had no volume in its second last week.
+    start = dt.date(2024, 1, 1)
+    lines = [(str(start + dt.timedelta(days=7 * w)), "cold", f"n{s}", "mint", str(20 * s + w % 9),
+              "0" if (s, w) == (3, 102) else str(s + w % 5 + 1), None, None, None, "a.csv") for s in (1, 2, 3) for w in range(104)]
+    raw = spark.createDataFrame(lines, "actual_ship_date string, category string, whseid string, brand string, total_qty string, "
+                                "total_cbm string, week_no string, day_name string, remark string, source_file string")
+    out = str(tmp_path)
+    metrics = models.run_train_job(spark, raw, calendar(spark), out, BoostParams(trees=2, max_leaves=4)).collect()
+    assert {m.target for m in metrics} == {"total_qty", "total_cbm"}
+    for m in metrics:
+        stored = spark.read.parquet(f"{out}/predictions/{m.target}").toPandas()
+        errors = (stored[m.target] - stored[f"predicted_{m.target}"]).abs()
+        assert m.test_rows == len(stored) and abs(m.mae - errors.mean()) < 1e-9
+        assert spark.read.parquet(f"{out}/backtest/{m.target}").count() > 0
+    assert len(json.loads(spark.read.text(f"{out}/metrics_json").first()[0])) == 2
+    assert [r.status for r in spark.read.parquet(f"{out}/run_events").orderBy("event_time").collect()] == ["running", "success"]
+
+    history = R.weekly_panel(C.clean_lines(raw))
+    week = str(start + dt.timedelta(days=7 * 104))
+    req = spark.createDataFrame([(s, 1, week, "cold", "mint", f"n{s}") for s in (1, 2, 3)], REQ)
+    served = models.serve_requests(spark, req, history, calendar(spark), f"{out}/models", f"{out}/serve")
+    assert {r.request_id for r in served.collect()} == {1, 2}
+    assert [(r.request_id, r.reason) for r in spark.read.parquet(f"{out}/serve/quarantine").collect()] == [(3, "missing_feature")]
+    with pytest.raises(FileNotFoundError, match="total_qty, total_cbm"):
+        models.serve_requests(spark, req, history, calendar(spark), f"{out}/none", f"{out}/serve-none")

@@ -82,7 +82,7 @@ def test_measure_parsing_matches_a_plain_definition(spark, values):
         if s is None:
             return None
         t = s.strip(WHITE)
-        return float(t) if re.fullmatch(DECIMAL_NUMBER.strip("^$"), t) else None
+        return float(t) if re.fullmatch(DECIMAL_NUMBER.removeprefix("^").removesuffix("\\z"), t) else None
 
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.v for r in df.select(parse_measure("s").alias("v")).collect()]

@@ -9,9 +9,9 @@ UPLOAD = "week_start string, category string, brand string, whseid string, total
 
 
 def small(spark):
-    # Made-up weekly rows with a repeat, a null key, a negative and an outlier.
-    rows = [("2023-01-02", "DRY", "A", "W", 10.0), ("2023-01-02", "DRY", "A", "W", 10.0),
-            ("2023-01-16", None, "A", "W", -5.0), ("2023-01-30", "DRY", "A", "W", 1000.0)]
+    # Made up for the test: weeks of one shop, one repeated, one without a key and returned.
+    rows = [("2021-06-07", "COLD", "MINT", "N4", 37.0), ("2021-06-07", "COLD", "MINT", "N4", 37.0),
+            ("2021-06-21", None, "MINT", "N4", -8.0), ("2021-07-05", "COLD", "MINT", "N4", 912.0)]
     return spark.createDataFrame(rows, UPLOAD)
 
 
@@ -28,13 +28,13 @@ def test_counts_on_small_table(spark):
     neg = one(Q.negative_values(df))
     assert neg["count"] == 1 and neg.details == {"total_qty": 1}
     out = one(Q.outliers(df, "total_qty"))
-    assert (out.lower, out.upper, out["count"]) == (-370.625, 634.375, 1)
+    assert (out.lower, out.upper, out["count"]) == (-319.25, 600.75, 1)
     gaps = Q.date_gaps(df, "week_start", ("category", "brand", "whseid")).collect()
-    assert [(g.category, g.missing_periods, str(g.first_missing_date)) for g in gaps] == [("DRY", 3, "2023-01-09")]
+    assert [(g.category, g.missing_periods, str(g.first_missing_date)) for g in gaps] == [("COLD", 3, "2021-06-14")]
 
 
 def test_suite_severities(spark):
-    suite = Q.quality_suite(small(spark), split_date="2023-01-16", week_col="week_start").collect()
+    suite = Q.quality_suite(small(spark), split_date="2021-06-21", week_col="week_start").collect()
     per = {}
     for r in suite:
         per[r.severity] = per.get(r.severity, 0) + 1
@@ -79,14 +79,14 @@ def test_monday_check(spark):
 
 
 def test_leakage_names_and_split(spark):
-    df = spark.createDataFrame([(d,) for d in ("2023-01-02", "2023-01-09", "2023-01-16", "2023-01-23")],
+    df = spark.createDataFrame([(d,) for d in ("2021-06-07", "2021-06-14", "2021-06-21")],
                                "week_start string")
-    r = one(Q.leakage_risk(df, "week_start", "2023-01-16", ["total_qty", "total_qty_diff_1", "total_qty_lag_1"],
-                           "total_qty"))
+    r = one(Q.leakage_risk(df, "week_start", "2021-06-14", ["total_cbm_lag_3", "total_cbm_diff_2", "total_cbm"],
+                           "total_cbm"))
     assert (r.severity, r["count"], r.empty_side, r.flagged) == (
-        "warning", 1, False, ["total_qty", "total_qty_diff_1"])
-    unsorted = spark.createDataFrame([(d,) for d in ("2023-01-16", "2023-01-02", "2023-01-23")], "week_start string")
-    r = one(Q.leakage_risk(unsorted, "week_start", "2023-01-16"))
+        "warning", 1, False, ["total_cbm", "total_cbm_diff_2"])
+    unsorted = spark.createDataFrame([(d,) for d in ("2021-06-28", "2021-06-07", "2021-06-14")], "week_start string")
+    r = one(Q.leakage_risk(unsorted, "week_start", "2021-06-14"))
     assert (r.severity, r["count"]) == ("info", 0)
 
 

@@ -66,9 +66,22 @@ def test_bounded_state_stream_with_time_ordered_files(spark, data_root):
     # Files arrive in export order (by file name); lines are at most a year late.
     for f in sorted(r.source_file for r in lines.select("source_file").distinct().collect()):
         lines.where(F.col("source_file") == f).coalesce(1).write.mode("append").parquet(src)
-    got = run_weekly_rollup(spark, src, out, files_per_trigger=1, late_days=800)
+    got = run_weekly_rollup(spark, src, out, files_per_trigger=1)
     want = R.weekly_panel(C.clean_lines(lines))
     joined = got.alias("g").join(want.alias("w"), ["week_start", "category", "brand", "whseid"], "full")
     bad = joined.where(F.col("g.total_qty").isNull() | F.col("w.total_qty").isNull()
                        | (F.abs(F.col("g.total_qty") - F.col("w.total_qty")) > 1e-6))
     assert bad.count() == 0
+
+
+def test_queries_read_tables_stored_as_file_or_folder_and_resume(spark, data_root, tmp_path):
+    from shipcast.plans import shipments, streams
+
+    source = f"{data_root}/sf0.001"
+    for table in ("shipment_lines", "run_events"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    want = shipments.weekly_panel(spark, source).count()
+    runs = spark.read.parquet(f"{source}/run_events.parquet").select("run_id").distinct().count()
+    for folder in (source, str(tmp_path), str(tmp_path)):
+        assert streams.stream_weekly_rollup(spark, folder).count() == want
+        assert streams.stream_run_state(spark, folder).count() == runs
