@@ -46,10 +46,10 @@ def test_crowded_segments_are_linked_the_same_way(spark):
     prints = spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in values], "fingerprint long")
     want = groups_of(values, lambda a, b: (a ^ b).bit_count() <= 2)
     for dense in (1, 256):
-        found = {r.node % (1 << 64): r.root for r in components(simhash.links(prints, dense=dense)).collect()}
+        found = {r.node % (1 << 64): r.root % (1 << 64) for r in components(simhash.links(prints, dense=dense)).collect()}
         for a in values:
             for b in values:
-                assert (want[a] == want[b]) == (a == b or (a in found and found.get(a) == found.get(b)))
+                assert (want[a] == want[b]) == (found.get(a, a) == found.get(b, b))
 
 
 def test_one_document_of_each_near_duplicate_group_stays(docs):
