@@ -89,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Windows are compared in two steps, so that few of them are shuffled: anchors
     that occur in one document only rule out all their windows; the hashes of the
-    rest are counted. Both uses of the texts share one shuffle, and joining on
+    rest are counted. Both uses of the texts ask for the same shuffle, and joining on
     inverted hashes lets adaptive execution split those that very many documents have.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
