@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipcast.llm.common import mixed, words_of
+from shipcast.llm.common import mixed, stored, words_of
 
 #: Odd base of the rolling hash, modulo 2**64; odd, so that it has an inverse.
 BASE = 0x9E3779B97F4A7C15
@@ -20,6 +19,8 @@ INVERSE = pow(BASE, -1, 1 << 64)
 ANCHOR = 10
 #: Words hashed at a time.
 BLOCK = 1 << 20
+#: Windows that a task hands on at a time.
+TOGETHER = 1 << 17
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -89,12 +90,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Windows are compared in two steps, so that few of them are shuffled: anchors
     that occur in one document only rule out all their windows; the hashes of the
-    rest are counted. Both uses of the texts ask for the same shuffle, and joining on
-    inverted hashes lets adaptive execution split those that very many documents have.
+    rest are counted. Anchors and hashes are stored, so that counting and joining them
+    does not read the texts again. Both uses of the texts take the same columns and so
+    share one shuffle, and joining on inverted hashes lets adaptive execution split
+    those that very many documents have.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    docs = docs.select("doc_id", order.alias("rank"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    docs = docs.withColumn("key", F.xxhash64("rank", "text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    docs = docs.withColumn("key", F.xxhash64(order, "text"))
     rank_and_key = "rank long, key long"
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["rank"].take(pa.array(rows)), batch["key"].take(pa.array(rows)),
                                               _lists(found).flatten()], ["rank", "key", "anchor"])
 
-    held = docs.select("rank", "key", "text").mapInArrow(anchors, f"{rank_and_key}, anchor long")
+    held = stored(docs.select(order.alias("rank"), "key", "text").mapInArrow(anchors, f"{rank_and_key}, anchor long"),
+                  "passage-anchors")
     shared = (held.groupBy("anchor").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
               .filter("least < most").select(F.bitwise_not("anchor").alias("inverted")))
     by_doc = (held.withColumn("inverted", F.bitwise_not("anchor")).join(shared, "inverted", "left_semi")
@@ -113,16 +117,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (text, known) in enumerate(zip(batch["text"], batch["anchors"], strict=True)):
-                hashes, anchor = window_hashes(words_of(text.as_py()), window)
-                starts = np.flatnonzero(np.isin(anchor, known.values.to_numpy().view(np.uint64)))
-                of = pa.array(np.full(len(starts), row))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["rank"].take(of), batch["key"].take(of), pa.array(starts.astype(np.int32)),
-                     pa.array(hashes[starts].view(np.int64))], ["rank", "key", "start", "hash"])
-
-    candidates = (dealt.join(by_doc.hint("shuffle_hash"), "key").select("rank", "key", "text", "anchors")
-                  .mapInArrow(windows, f"{rank_and_key}, start int, hash long"))
+            rows, starts, hashes, size = [], [], [], 0
+            for row, (text, known) in enumerate(zip(batch["text"], batch["anchors"], strict=True), 1):
+                found, anchor = window_hashes(words_of(text.as_py()), window)
+                starts.append(np.flatnonzero(np.isin(anchor, known.values.to_numpy().view(np.uint64))))
+                hashes.append(found[starts[-1]])
+                rows.append(np.full(len(starts[-1]), row - 1))
+                size += len(starts[-1])
+                if size >= TOGETHER or row == len(batch):
+                    of = pa.array(np.concatenate(rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["rank"].take(of), batch["key"].take(of), pa.array(np.concatenate(starts).astype(np.int32)),
+                         pa.array(np.concatenate(hashes).view(np.int64))], ["rank", "key", "start", "hash"])
+                    rows, starts, hashes, size = [], [], [], 0
+
+    candidates = stored(dealt.join(by_doc.hint("shuffle_hash"), "key").select(order.alias("rank"), "key", "text", "anchors")
+                        .mapInArrow(windows, f"{rank_and_key}, start int, hash long"), "passage-windows")
     first = (candidates.groupBy("hash").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
              .filter("least < most").select(F.bitwise_not("hash").alias("inverted"), "least"))
     repeated = (candidates.withColumn("inverted", F.bitwise_not("hash")).join(first, "inverted").filter("least < rank")
