@@ -119,7 +119,8 @@ def perplexities(docs: DataFrame, trusted: Column) -> DataFrame:
             grams = list({g for w in known for g in grams_of(w)})
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk] * len(grams), pa.int64()), "gram": pa.array(grams, pa.string())})
 
-    needed = with_probability(dealt.select("chunk", "text").mapInArrow(distinct, "chunk long, gram string"), model)
+    # All columns, though two would do: so both uses of the texts share one shuffle.
+    needed = with_probability(dealt.mapInArrow(distinct, "chunk long, gram string"), model)
 
     def score(texts: pa.Table, grams: pa.Table) -> pa.Table:
         costs = dict(zip(grams["gram"].to_pylist(), (-np.log(grams["p"].to_numpy())).tolist(), strict=True))
