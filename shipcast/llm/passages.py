@@ -90,10 +90,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Windows are compared in two steps, so that few of them are shuffled: anchors
     that occur in one document only rule out all their windows; the hashes of the
-    rest are counted. Anchors and hashes are stored, so that counting and joining them
-    does not read the texts again. Both uses of the texts take the same columns and so
-    share one shuffle, and joining on inverted hashes lets adaptive execution split
-    those that very many documents have.
+    rest are counted. Anchors are stored, so that joining them does not read the texts
+    again. All later uses of the texts take the same columns in one query and so share
+    one shuffle, and joining on inverted hashes lets adaptive execution split those
+    that very many documents have.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -111,16 +111,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                   "passage-anchors")
     shared = (held.groupBy("anchor").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
               .filter("least < most").select(F.bitwise_not("anchor").alias("inverted")))
-    by_doc = (held.withColumn("inverted", F.bitwise_not("anchor")).join(shared, "inverted", "left_semi")
-              .groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
+    by_doc = (held.select("key", F.bitwise_not("anchor").alias("inverted")).join(shared, "inverted", "left_semi")
+              .groupBy("key").agg(F.collect_set("inverted").alias("inverted")))
     dealt = docs.repartition("key")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, hashes, size = [], [], [], 0
-            for row, (text, known) in enumerate(zip(batch["text"], batch["anchors"], strict=True), 1):
+            for row, (text, known) in enumerate(zip(batch["text"], batch["inverted"], strict=True), 1):
                 found, anchor = window_hashes(words_of(text.as_py()), window)
-                starts.append(np.flatnonzero(np.isin(anchor, known.values.to_numpy().view(np.uint64))))
+                starts.append(np.flatnonzero(np.isin(~anchor, known.values.to_numpy().view(np.uint64))))
                 hashes.append(found[starts[-1]])
                 rows.append(np.full(len(starts[-1]), row - 1))
                 size += len(starts[-1])
@@ -131,8 +131,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                          pa.array(np.concatenate(hashes).view(np.int64))], ["rank", "key", "start", "hash"])
                     rows, starts, hashes, size = [], [], [], 0
 
-    candidates = stored(dealt.join(by_doc.hint("shuffle_hash"), "key").select(order.alias("rank"), "key", "text", "anchors")
-                        .mapInArrow(windows, f"{rank_and_key}, start int, hash long"), "passage-windows")
+    candidates = (dealt.join(by_doc.hint("shuffle_hash"), "key").select(order.alias("rank"), "key", "text", "inverted")
+                  .mapInArrow(windows, f"{rank_and_key}, start int, hash long"))
     first = (candidates.groupBy("hash").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
              .filter("least < most").select(F.bitwise_not("hash").alias("inverted"), "least"))
     repeated = (candidates.withColumn("inverted", F.bitwise_not("hash")).join(first, "inverted").filter("least < rank")
