@@ -40,10 +40,15 @@ def serialized(ids: np.ndarray, id_bytes: int) -> bytes:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, id_bytes: int) -> bytes:
-    """A zstandard dictionary from the id arrays of a bounded sample: the documents with the smallest id hashes."""
+    """A zstandard dictionary from the id arrays of a bounded sample: the documents with the smallest hashes.
+
+    A limit on the hash leaves about twice the sample in the whole table, so that
+    what the tasks send to the driver does not grow with their number.
+    """
+    limit = min((1 << 64) - 1, 2 * SAMPLE_DOCS * (1 << 64) // max(1, docs.count())) - (1 << 63)
     sample = (docs.filter(F.octet_length("text").between(1, SAMPLE_BYTES))
-              .select("text", F.xxhash64("doc_id").alias("hash"), F.xxhash64("text").alias("tie"))
-              .orderBy("hash", "tie").limit(SAMPLE_DOCS))
+              .select("text", F.xxhash64("doc_id", "text").alias("hash")).filter(F.col("hash") <= limit)
+              .orderBy("hash", "text").limit(SAMPLE_DOCS))
     ids = [serialized(x, id_bytes) for x, _ in byte_level_encoder(tokenizer).encode([r.text for r in sample.collect()])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
