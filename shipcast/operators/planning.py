@@ -162,8 +162,8 @@ def top_contributors(plan: DataFrame) -> DataFrame:
                                                   "top_whseid_cbm", "peak_week")])
 
 
-def reading_order_positions(plan: DataFrame) -> DataFrame:
-    """Positions 1..n by week, then category, brand and warehouse.
+def reading_order_positions(plan: DataFrame, newest_first: bool = False) -> DataFrame:
+    """Positions 1..n by week (the newest first on request), then category, brand and warehouse.
 
     Rows are numbered inside each week and offset by the rows of all earlier
     weeks, so the numbering is partitioned by week instead of funnelling every
@@ -174,7 +174,8 @@ def reading_order_positions(plan: DataFrame) -> DataFrame:
     per_week = rows.groupBy("week_start").agg(F.count(F.lit(1)).alias("n"))
     offsets = per_week.select(
         "week_start",
-        (F.sum("n").over(Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)))
+        (F.sum("n").over(Window.orderBy(F.desc("week_start") if newest_first else "week_start")
+                     .rowsBetween(Window.unboundedPreceding, -1)))
         .alias("offset"))
     within = F.row_number().over(Window.partitionBy("week_start").orderBy(*SERIES_KEYS))
     numbered = rows.select(*keys, within.alias("within"))

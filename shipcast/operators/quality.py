@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from shipcast.functions.text import parse_loose_date
 from shipcast.operators.quantiles import exact_quantiles
-from shipcast.session import shared_dir
+from shipcast.session import run_folder
+from shipcast.sources.sinks import write_and_reload
 
 SUITE_ORDER = ("missing_values", "duplicated_rows", "invalid_dates", "negative_values", "outliers",
                "date_gaps", "train_test_leakage_risk", "week_start_monday")
@@ -139,68 +140,65 @@ def negative_values(df: DataFrame, measures: Sequence[str] = ("total_qty", "tota
     return out.select(*by, _severity(F.col("count"), "error").alias("severity"), "count", "details")
 
 
-def quartile_fences(df: DataFrame, target: str, by: Sequence[str] = (), approximate: bool = False,
-                    accuracy: int = 10_000, bracketed: bool = False) -> DataFrame:
-    """Per group: value count and the interquartile fences (NULL when there are none).
+def _stored(df: DataFrame, step: str) -> DataFrame:
+    return write_and_reload(df.sparkSession, df, run_folder(df.sparkSession, step))
 
-    Exact quartiles interpolate linearly between ranks (Spark's ``percentile``).
-    ``bracketed`` finds the same exact quartiles without merging a group's
-    distinct values in one task (see ``operators.quantiles``), for measures with
-    very many distinct values. ``approximate`` uses Greenwald-Khanna sketches,
-    with a rank error of at most ``n / accuracy``.
-    """
+
+def _target_values(df: DataFrame, target: str, by: Sequence[str]) -> DataFrame:
+    """The numbers of ``target`` as ``v`` and their group's keys as one struct, so that NULL keys match too."""
     v = F.col(target).try_cast("double")
-    v = F.when(~F.isnan(v), v)
-    vals = df.select(*by, v.alias("v"))
-    if bracketed and not approximate:
-        found = exact_quantiles(vals, "v", [0.25, 0.75], by)
-        groups = _group(vals, by).agg(F.count("v").alias("n_all"))
-        joined = _join_per_group(groups, found, by)
-        stats = joined.select(*by, F.col("n_all").alias("n"), F.array("q0", "q1").alias("q"))
-    else:
-        q = (F.percentile_approx("v", [0.25, 0.75], accuracy) if approximate else F.percentile("v", [0.25, 0.75]))
-        stats = _group(vals, by).agg(F.count("v").alias("n"), q.alias("q"))
+    return df.select(F.struct(*(by or [F.lit(0).alias("all")])).alias("keys"), F.when(~F.isnan(v), v).alias("v"))
+
+
+def _fences(values: DataFrame, grouped: bool, approximate: bool, accuracy: int) -> DataFrame:
+    aggs = [F.count("v").alias("n")]
+    if approximate:
+        aggs.append(F.percentile_approx("v", [0.25, 0.75], accuracy).alias("q"))
+    stats = _group(values, ["keys"] if grouped else []).agg(*aggs)
+    if not grouped:  # one row even for an empty table
+        stats = stats.withColumn("keys", F.struct(F.lit(0).alias("all")))
+    if not approximate:
+        found = exact_quantiles(values, "v", [0.25, 0.75], ["keys"])
+        stats = stats.join(found.select("keys", F.array("q0", "q1").alias("q")), "keys", "left")
     q1, q3 = F.col("q")[0], F.col("q")[1]
-    iqr = q3 - q1
     usable = (F.col("n") > 0) & (q3 != q1)
-    return stats.select(*by, "n", F.when(usable, q1 - 1.5 * iqr).alias("lower"),
-                        F.when(usable, q3 + 1.5 * iqr).alias("upper"))
+    return stats.select("keys", "n", F.when(usable, q1 - 1.5 * (q3 - q1)).alias("lower"),
+                        F.when(usable, q3 + 1.5 * (q3 - q1)).alias("upper"))
+
+
+def quartile_fences(df: DataFrame, target: str, by: Sequence[str] = (), approximate: bool = False,
+                    accuracy: int = 10_000) -> DataFrame:
+    """Per group: value count and the interquartile fences (NULL when there are none).
+
+    Exact quartiles interpolate linearly between ranks and never merge a group's
+    distinct values in one task (see ``operators.quantiles``). ``approximate`` uses
+    Greenwald-Khanna sketches, with a rank error of at most ``n / accuracy``.
+    """
+    fences = _fences(_target_values(df, target, by), bool(by), approximate, accuracy)
+    return fences.select(*[F.col("keys")[k].alias(k) for k in by], "n", "lower", "upper")
 
 
 def outliers(df: DataFrame, target: str = "total_qty", by: Sequence[str] = (),
-             approximate: bool = False, bracketed: bool = False) -> DataFrame:
+             approximate: bool = False) -> DataFrame:
     """Target values strictly outside the interquartile fences of the whole dataset (or group).
 
     No values: warning with count 0. Equal quartiles: info with count 0. Absent
     target column: error with every row counted.
+
+    The target's values are stored once, so that the passes for the quartiles and
+    the count read one number a row instead of the whole input again.
     """
     if target not in df.columns:
         out = _group(df, by).agg(F.count(F.lit(1)).cast("long").alias("count"))
         return out.select(*by, F.lit("error").alias("severity"), "count",
                           F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
-    fences = quartile_fences(df, target, by, approximate, bracketed=bracketed)
-    v = F.col(target).try_cast("double")
-    v = F.when(~F.isnan(v), v)
-    if not by:
-        # One pair of fences: bring the two numbers to the driver and filter with literals.
-        f = fences.first()
-        lower = F.lit(f.lower).cast("double")
-        upper = F.lit(f.upper).cast("double")
-        outside = (v < lower) | (v > upper)
-        counts = df.agg(F.count_if(F.coalesce(outside, F.lit(False))).cast("long").alias("count"))
-        out = counts.select(F.lit(f.n).alias("n"), "count", lower.alias("lower"), upper.alias("upper"))
-    else:
-        # One row of fences per group, stored once (in the shared checkpoint folder)
-        # since it is joined twice.
-        shared_dir(df.sparkSession)
-        fences = fences.checkpoint(eager=True)
-        joined = df.join(fences, list(by), "left")
-        outside = (v < F.col("lower")) | (v > F.col("upper"))
-        counts = _group(joined, by).agg(F.count_if(F.coalesce(outside, F.lit(False))).cast("long").alias("count"))
-        out = fences.join(counts, list(by), "left")
+    values = _stored(_target_values(df, target, by), "outlier-values")
+    fences = _stored(_fences(values, bool(by), approximate, 10_000), "outlier-fences")
+    outside = (F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper"))
+    counts = values.join(fences, "keys").where(outside).groupBy("keys").agg(F.count(F.lit(1)).alias("count"))
+    out = fences.join(counts, "keys", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
     sev = F.when(F.col("n") == 0, "warning").otherwise(_severity(F.col("count"), "warning"))
-    return out.select(*by, sev.alias("severity"), F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-                      "lower", "upper")
+    return out.select(*[F.col("keys")[k].alias(k) for k in by], sev.alias("severity"), "count", "lower", "upper")
 
 
 def date_gaps(df: DataFrame, date_col: str, group_cols: Sequence[str] = ("category", "brand", "whseid"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipcast import SERIES_KEYS
@@ -55,11 +55,15 @@ def request_features(accepted: DataFrame, history: DataFrame, calendar: DataFram
                      batch_col: str = "batch_id") -> DataFrame:
     """Model features of every accepted request, computed per batch over its series' history.
 
-    The history is semi-joined to the (batch, series) pairs that are requested,
-    so only requested series are copied, once per batch asking for them.
+    Each (batch, series) pair that is requested joins only the history its features
+    can read: the ``warm_up_rows`` weeks before its first request, and what lies
+    between its requests. Whatever the length of a series, a batch copies no more of it.
     """
-    pairs = accepted.select(batch_col, *KEYS).distinct()
-    past = history.join(pairs, KEYS, "inner").select(
+    pairs = accepted.groupBy(batch_col, *KEYS).agg(F.min("week_start").alias("_first"), F.max("week_start").alias("_last"))
+    past = history.select("week_start", *KEYS, spec.target, F.lead("week_start", spec.warm_up_rows).over(
+        Window.partitionBy(*KEYS).orderBy("week_start")).alias("_beyond"))
+    in_reach = (F.col("week_start") < F.col("_last")) & (F.col("_beyond").isNull() | (F.col("_beyond") >= F.col("_first")))
+    past = past.join(pairs, KEYS).where(in_reach).select(
         batch_col, "week_start", *KEYS, F.col(spec.target), F.lit(None).cast("long").alias("request_id"))
     asked = accepted.select(batch_col, "week_start", *KEYS, F.lit(None).cast("double").alias(spec.target),
                             "request_id")

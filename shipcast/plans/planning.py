@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipcast import SERIES_KEYS
 from shipcast.operators import planning as P
 from shipcast.plans.accuracy import STANDIN_CBM_SQL, STANDIN_QTY_SQL, standin_predictions
+from shipcast.plans.shipments import WEEKLY_PANEL_SQL, weekly_panel
 
 # The slice planners look at by default: two categories, three warehouses, spring 2025.
 SLICE_CATEGORIES = ("AMBIENT", "SNACKS")
@@ -78,6 +80,14 @@ def forecast_detail_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.reading_order_positions(plan_rows(spark, data_dir))
 
 
+def history_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly history as planners look it up: totals per series, numbered with the newest week first."""
+    panel = weekly_panel(spark, data_dir)
+    positions = P.reading_order_positions(panel, newest_first=True)
+    return positions.join(panel, ["week_start", *SERIES_KEYS]).select(
+        "position", "week_start", *SERIES_KEYS, "total_qty", "total_cbm")
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the tables.
 
@@ -148,6 +158,11 @@ SELECT week_start, category, brand, whseid,
        row_number() OVER (ORDER BY week_start, category, brand, whseid) AS position
 FROM ({JOIN_TARGET_PREDICTIONS_SQL}) p"""
 
+HISTORY_DETAIL_SQL = f"""
+SELECT row_number() OVER (ORDER BY week_start DESC, category, brand, whseid) AS position,
+       week_start, category, brand, whseid, total_qty, total_cbm
+FROM ({WEEKLY_PANEL_SQL}) p"""
+
 MONTHLY_CAPACITY_OUTLOOK_SQL = f"""
 WITH p AS ({JOIN_TARGET_PREDICTIONS_SQL}),
 w AS (SELECT CAST(date_trunc('month', week_start) AS DATE) AS month, count(DISTINCT week_start) AS weeks FROM p GROUP BY 1),

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipcast import SERIES_KEYS
 from shipcast.operators import clean as C
 from shipcast.operators import quality as Q
 from shipcast.plans.features import SPLIT_DATE
+from shipcast.session import run_folder
+from shipcast.sources.sinks import write_and_reload
 from shipcast.sources.tables import read_table
 
 # Columns of an uploaded file treated as features by the leakage check.
@@ -64,8 +67,13 @@ def leakage_risk_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality suite on typed raw shipment lines, before cleaning drops anything."""
-    typed = C.type_lines(read_table(spark, data_dir, "shipment_lines"))
+    """The quality suite on typed raw shipment lines, before cleaning drops anything.
+
+    The typed lines are stored once for all checks. A remark, which can be long, only
+    counts as missing or equal to another, so its hash stands for it.
+    """
+    typed = C.type_lines(read_table(spark, data_dir, "shipment_lines")).withColumn("remark", F.sha2("remark", 256))
+    typed = write_and_reload(spark, typed, f"{run_folder(spark, 'raw_line_quality')}/typed_lines")
     return Q.quality_suite(typed, date_col="ship_date", target="total_qty", group_cols=SERIES_KEYS,
                            split_date=SPLIT_DATE)
 

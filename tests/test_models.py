@@ -95,6 +95,24 @@ def test_second_request_in_a_row_is_not_scorable(spark):
     assert ok == {1: True, 2: False}
 
 
+def test_batches_join_only_the_history_in_reach(spark):
+    # Made up for the test: a long series with a gap, asked for in the gap and after its end by many batches.
+    start = dt.date(2015, 1, 5)
+    week = [start + dt.timedelta(days=7 * i) for i in range(320)]
+    hist = spark.createDataFrame([(d, "A", "B", "C", 100.0 + i % 7, 1.0) for i, d in enumerate(week[:300]) if i != 200], PANEL)
+    asked = [(10 * b + i, b, str(week[w]), "A", "B", "C") for b in range(20) for i, w in enumerate((200, 300) if b % 2 else (300,))]
+    checked = S.validate_requests(spark.createDataFrame(asked, REQ), hist)
+    spec = FE.FeatureSpec()
+    feats = S.request_features(checked, hist, calendar(spark), spec).collect()
+    assert len(feats) == len(asked)
+    # The same weeks as rows of the history itself, their own targets unread.
+    unknown = spark.createDataFrame([(week[200], "A", "B", "C", None, None), (week[300], "A", "B", "C", None, None)], PANEL)
+    alone = {w: FE.add_history_features(hist.unionByName(unknown.where(F.col("week_start") == w)), spec)
+             .where(F.col("week_start") == w).first() for w in (week[200], week[300])}
+    for r in feats:
+        assert [r[c] for c in spec.history_columns] == [alone[r.week_start][c] for c in spec.history_columns]
+
+
 def test_history_and_batch_guards(spark):
     from shipcast.operators import contracts as V
     up = "week_start string, category string, brand string, whseid string, total_qty double, total_cbm double"
@@ -126,7 +144,7 @@ def test_train_job_metrics_match_its_predictions_and_serving_quarantines(spark,
     import json
 
     from shipcast.operators.model import BoostParams
-    from shipcast.plans import models
+    from shipcast.plans import models, runs
 
     # Made up for the test: two years of three shops; the third had no volume in its second last week.
     start = dt.date(2024, 1, 1)
@@ -135,7 +153,9 @@ def test_train_job_metrics_match_its_predictions_and_serving_quarantines(spark,
     raw = spark.createDataFrame(lines, "actual_ship_date string, category string, whseid string, brand string, total_qty string, "
                                 "total_cbm string, week_no string, day_name string, remark string, source_file string")
     out = str(tmp_path)
-    metrics = models.run_train_job(spark, raw, calendar(spark), out, BoostParams(trees=2, max_leaves=4)).collect()
+    log = runs.job_log(spark, out)
+    metrics = models.run_train_job(spark, raw, calendar(spark), out, BoostParams(trees=2, max_leaves=4), run_log=log).collect()
+    assert {(r.target, r.mae) for r in runs.logged_train_metrics(spark, out).collect()} == {(m.target, m.mae) for m in metrics}
     assert {m.target for m in metrics} == {"total_qty", "total_cbm"}
     for m in metrics:
         stored = spark.read.parquet(f"{out}/predictions/{m.target}").toPandas()
@@ -143,7 +163,7 @@ def test_train_job_metrics_match_its_predictions_and_serving_quarantines(spark,
         assert m.test_rows == len(stored) and abs(m.mae - errors.mean()) < 1e-9
         assert spark.read.parquet(f"{out}/backtest/{m.target}").count() > 0
     assert len(json.loads(spark.read.text(f"{out}/metrics_json").first()[0])) == 2
-    assert [r.status for r in spark.read.parquet(f"{out}/run_events").orderBy("event_time").collect()] == ["running", "success"]
+    assert [r.status for r in spark.read.parquet(log).orderBy("event_time").collect()] == ["running", "success"]
 
     history = R.weekly_panel(C.clean_lines(raw))
     week = str(start + dt.timedelta(days=7 * 104))

@@ -120,15 +120,32 @@ def test_bracketed_quartiles_equal_spark_percentile(spark):
     assert got == want
 
 
-def test_bracketed_outlier_check_equals_exact(spark, data_root):
+def test_outlier_check_equals_fences_from_spark_percentile(spark, data_root):
     up = spark.read.parquet(f"{data_root}/odd/weekly_uploads.parquet")
-    a = one(Q.outliers(up, "total_qty"))
-    b = one(Q.outliers(up, "total_qty", bracketed=True))
-    assert (a.severity, a["count"], a.lower, a.upper) == (b.severity, b["count"], b.lower, b.upper)
-    ga = {r.upload_id: (r["count"], r.lower, r.upper) for r in Q.outliers(up, "total_qty", ("upload_id",)).collect()}
-    gb = {r.upload_id: (r["count"], r.lower, r.upper)
-          for r in Q.outliers(up, "total_qty", ("upload_id",), bracketed=True).collect()}
-    assert ga == gb
+    for by in ((), ("upload_id",)):
+        v = F.when(~F.isnan("total_qty"), F.col("total_qty"))
+        want = {}
+        values = {}
+        for r in up.select(*by, v.alias("v")).collect():
+            values.setdefault(tuple(r[k] for k in by), []).append(r.v)
+        for r in up.groupBy(*by).agg(F.percentile(v, [0.25, 0.75]).alias("q")).collect():
+            group = tuple(r[k] for k in by)
+            low, high = r.q or (None, None)
+            if low == high:
+                want[group] = (0, None, None)
+                continue
+            fences = (low - 1.5 * (high - low), high + 1.5 * (high - low))
+            want[group] = (sum(x is not None and not fences[0] <= x <= fences[1] for x in values[group]), *fences)
+        got = {tuple(r[k] for k in by): (r["count"], r.lower, r.upper) for r in Q.outliers(up, "total_qty", by).collect()}
+        assert got == want
+
+
+def test_outliers_of_an_unnamed_group_and_of_an_empty_table(spark):
+    # Made up for the test: one upload without an id.
+    df = spark.createDataFrame([(None, float(x)) for x in (1, 2, 3, 4, 90)] + [(1, 5.0)], "upload long, total_qty double")
+    assert {r.upload: r["count"] for r in Q.outliers(df, by=("upload",)).collect()} == {None: 1, 1: 0}
+    empty = one(Q.outliers(df.where("false")))
+    assert (empty.severity, empty["count"]) == ("warning", 0)
 
 
 def test_approximate_outliers_count_outside_their_own_fences(spark, data_root):
