@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipcast.llm.common import mixed
+from shipcast.llm.common import mixed, stored
 from shipcast.llm.passages import rolling_hashes
 
 BUCKETS, SIZE = 1 << 17, 8
@@ -123,12 +123,21 @@ def train(texts: list[str], labels: list[int], rounds: int = 60, rate: float = 0
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, longest: int) -> tuple[list[str], list[int]]:
     """Texts and labels to learn from: of each class the ``per_class`` documents with the smallest id hashes.
 
-    Texts over ``longest`` characters are left out, so the sample's size is bounded.
+    Texts over ``longest`` characters are left out, so the sample's size is bounded. Hashes
+    alone are joined with the labels; only the texts of the sample leave their partition.
     """
+    spark = docs.sparkSession
     known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = docs.filter(F.length("text").between(1, longest)).select("doc_id", "text").join(known, "doc_id")
-    hashed = rows.withColumn("hash", F.xxhash64("doc_id", "text"))
-    found = [r for y in (0, 1) for r in hashed.filter(F.col("toxic") == y).orderBy("hash").limit(per_class).collect()]
+    rows = docs.filter(F.length("text").between(1, longest)).select("doc_id", F.xxhash64("doc_id", "text").alias("hash"), "text")
+    pool = stored(rows.select("doc_id", "hash").join(known, "doc_id").select("hash", "toxic").distinct(), "labelled")
+    chosen = []
+    for toxic, n in pool.groupBy("toxic").count().collect():
+        # About twice the sample lies below this hash, so that what reaches the driver does not grow with the tasks.
+        limit = min((1 << 64) - 1, (2 * per_class + 100) * (1 << 64) // n) - (1 << 63)
+        chosen += pool.filter((F.col("toxic") == toxic) & (F.col("hash") <= limit)).orderBy("hash").limit(per_class).collect()
+    found = (rows.join(F.broadcast(spark.createDataFrame(chosen, "hash long, toxic int")), "hash")
+             .groupBy("toxic", "hash").agg(F.first("text").alias("text")).collect())
+    found.sort(key=lambda r: (r.toxic, r.hash))
     return [r.text for r in found], [r.toxic for r in found]
 
 
