@@ -1,6 +1,7 @@
 """Quality rules, perplexity, toxicity and mixing on made-up texts."""
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,21 @@ def test_perplexity_prefers_texts_like_the_trusted_ones(spark, docs, rows, nothi
     assert perplexity.perplexity_verdicts(nothing, F.lit(True)).count() == 0
 
 
+def test_words_out_of_order_cost_more_than_prose(spark):
+    # Made up for the test: sentences of a small grammar, and the same words in another order.
+    pick = random.Random(5)
+    prose = [" ".join(f"the {pick.choice(('old', 'grey', 'small'))} {pick.choice(('cat', 'dog', 'fox'))} sat on a {pick.choice(('mat', 'log'))} ."
+                      for _ in range(15)) for _ in range(120)]
+    salad = [" ".join(pick.sample(t.split(), len(t.split()))) for t in prose[100:]]
+    frame = spark.createDataFrame(list(enumerate(["en"] * 140)), "doc_id long, lang string").join(
+        spark.createDataFrame(list(enumerate(prose + salad)), "doc_id long, text string"), "doc_id")
+    got = perplexity.perplexity_verdicts(frame, F.col("doc_id") < 100).toPandas().set_index("doc_id").sort_index()
+    assert got.perplexity.loc[120:].min() > 1.5 * got.perplexity.loc[:119].max()
+    assert not got.kept.loc[120:].any() and got.kept.loc[:119].mean() > 0.9
+    # Texts that the model was made from are no better off than others like them.
+    assert math.isclose(got.perplexity.loc[:99].mean(), got.perplexity.loc[100:119].mean(), rel_tol=0.05)
+
+
 def test_probabilities_after_a_context_add_up_to_one(spark):
     counts = perplexity.trusted_counts(spark.createDataFrame([("banana bandana cabana",), ("nab a cab and a ban",)], "text string"), F.lit(True))
     model = perplexity.train(counts)
