@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipcast.llm import mixing, naming, passages, perplexity, rules, sentencepieces, sharding, simhash, token_files, toxicity
+from shipcast.llm.common import stored
 from shipcast.session import run_folder
 
 SHARDS = 16
@@ -31,12 +32,13 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.simhash_components(_table(spark, data_dir, "documents"), shingle=3, max_distance=2)
 
 
-def trusted_sources(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """Sources whose labelled documents are good at least as often as those of all sources together."""
-    rates = (docs.select("doc_id", "source").join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
-             .groupBy("source").agg(F.sum("quality").alias("good"), F.count("*").alias("n")))
-    found = rates.filter("source is not null").orderBy(F.desc("n"), "source").limit(1000).toPandas()
-    return found["source"][found["good"] * found["n"].sum() >= found["good"].sum() * found["n"]].tolist()
+def trusted_sources(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``source`` of those whose labelled documents are good at least as often as all labelled documents together."""
+    rates = stored(docs.select("doc_id", "source").join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
+                   .groupBy("source").agg(F.sum("quality").alias("good"), F.count("*").alias("n")), "source-rates")
+    every = rates.agg(F.sum("good") / F.sum("n")).first()[0]
+    return stored(rates.filter("source is not null").filter(F.col("good") / F.col("n") >= F.lit(every)).select("source"),
+                  "trusted-sources")
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +46,9 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Trusted are the texts of the better sources that hold neither symbols in a row nor words in capitals.
     """
-    docs = _table(spark, data_dir, "documents")
-    better = F.col("source").isin(trusted_sources(docs, _table(spark, data_dir, "labels")))
-    return perplexity.perplexity_verdicts(docs, better & ~F.col("text").rlike(r"[#*$%&|<>!]{2}| \| |[A-Z]{5}"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    better = trusted_sources(docs, _table(spark, data_dir, "labels")).withColumn("better", F.lit(True))
+    return perplexity.perplexity_verdicts(docs.join(better, "source", "left"), F.col("better") & ~F.col("text").rlike(r"[#*$%&|<>!]{2}| \| |[A-Z]{5}"))
 
 
 def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:

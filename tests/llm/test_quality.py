@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from shipcast.llm import mixing, perplexity, rules, toxicity
+from shipcast.llm import mixing, perplexity, queries, rules, toxicity
 from tests.llm.conftest import SCHEMA, sentence
 
 
@@ -63,6 +63,15 @@ def test_words_out_of_order_cost_more_than_prose(spark):
     assert math.isclose(got.perplexity.loc[:99].mean(), got.perplexity.loc[100:119].mean(), rel_tol=0.05)
 
 
+def test_small_sources_are_trusted_by_their_labels_too(spark):
+    # Made up for the test: 1,200 sources with one or two labelled documents each, every other source good.
+    docs = spark.range(1800).select(F.col("id").alias("doc_id"), F.format_string("s%04d", F.col("id") % 1200).alias("source"))
+    labels = docs.select("doc_id", (F.substring("source", 2, 4).cast("int") % 2).alias("quality"))
+    got = {r.source for r in queries.trusted_sources(docs, labels).collect()}
+    assert got == {f"s{i:04d}" for i in range(1, 1200, 2)}
+    assert queries.trusted_sources(docs, labels.limit(0)).count() == 0
+
+
 def test_probabilities_after_a_context_add_up_to_one(spark):
     counts = perplexity.trusted_counts(spark.createDataFrame([("banana bandana cabana",), ("nab a cab and a ban",)], "text string"), F.lit(True))
     model = perplexity.train(counts)
