@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,9 +17,8 @@ from shipcast.llm.common import stored, words_of
 
 SIDES = ("source", "lang", "topic")
 TOPICS = 8
-#: Values of a side that are told apart; all others are weighted together.
-LARGEST = 200
-REST = "(other)"
+#: Cells (combinations of source, language and topic) up to which the driver rakes them; more are raked as a table.
+IN_MEMORY = 50_000
 
 
 def topic_of(words: list[bytes]) -> int:
@@ -57,16 +56,25 @@ def described(docs: DataFrame, keep: list[str]) -> DataFrame:
     return rows.mapInArrow(describe, T.StructType(fields))
 
 
-def tempered(tokens: pd.Series, power: float, least: float = 0.01) -> pd.Series:
-    """Target shares between the present shares (power 1) and equal ones (power 0).
+def wanted_shares(cells: DataFrame, side: str, target: Mapping[str, float] | None, power: float, least: float = 0.01) -> DataFrame:
+    """``side, wanted``: target share of every value of ``side`` in ``cells``; they add up to one.
 
-    Values with less than ``least`` of all tokens keep their share: raising them
-    would leave little to sample of all others.
+    Without a ``target``, they lie between the present shares (power 1) and equal ones
+    (power 0). Values with less than ``least`` of all tokens keep their share then: raising
+    them would leave little to sample of all others.
     """
-    shares = tokens / max(tokens.sum(), 1)
-    large = shares >= least
-    evened = shares[large] ** power
-    return pd.concat([shares[~large], evened / evened.sum() * shares[large].sum()])
+    tokens = cells.groupBy(side).agg(F.sum("n_tokens").cast("double").alias("n"))
+    if target:
+        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in target.items()], f"{side} string, given double")
+        rows = tokens.join(given, side, "left").select(side, F.when(F.col("n") > 0, F.col("given")).alias("wanted"))
+        every = rows.agg(F.sum("wanted")).first()[0] or 1.0
+        return rows.select(side, (F.coalesce("wanted", F.lit(0.0)) / F.lit(every)).alias("wanted"))
+    every = tokens.agg(F.sum("n")).first()[0] or 1.0
+    rows = tokens.select(side, (F.col("n") / F.lit(every)).alias("share"))
+    large = F.col("share") >= least
+    sums = rows.filter(large).agg(F.sum("share").alias("share"), F.sum(F.pow("share", F.lit(power))).alias("evened")).first()
+    scale = (sums.share or 0.0) / (sums.evened or 1.0)
+    return rows.select(side, F.when(large, F.pow("share", F.lit(power)) * scale).otherwise(F.col("share")).alias("wanted"))
 
 
 def rake(cells: pd.DataFrame, targets: Mapping[str, pd.Series], rounds: int = 1000) -> np.ndarray:
@@ -95,24 +103,45 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, pd.Series], rounds: int = 10
     return np.divide(mass * tokens.sum(), tokens, out=np.ones_like(tokens), where=tokens > 0)
 
 
-def probabilities(rows: DataFrame, targets: Mapping[str, Mapping[str, float]] | None, power: float) -> Column:
-    """Sampling probability as a column over described ``rows``: the raked weight over the largest weight.
+def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 1000) -> DataFrame:
+    """``cells`` with their ``weight``, as `rake` gives it, for more cells than the driver can hold.
 
-    The driver gets the tokens of the cells only, at most ``LARGEST`` values of source and of language.
+    Each side's sums are grouped and joined back; a round is stored before the next one starts.
     """
-    merged = {}
-    for side in SIDES[:2]:
-        largest = rows.groupBy(side).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), side).limit(LARGEST).collect()
-        merged[side] = F.when(F.col(side).isin([r[side] for r in largest]), F.col(side)).otherwise(REST)
-    merged["topic"] = F.col("topic")
-    cells = rows.groupBy(*[c.alias(s) for s, c in merged.items()]).agg(F.sum("n_tokens").alias("n_tokens")).toPandas()
-    wanted = {s: pd.Series((targets or {}).get(s) or tempered(cells.groupby(s)["n_tokens"].sum(), power), dtype=float)
-              for s in SIDES}
-    weights = rake(cells, wanted)
-    shares = weights / max(weights.max(initial=0), 1e-300)
-    names = cells[list(SIDES)].agg("\n".join, axis=1) if len(cells) else []
-    table = F.create_map(*[F.lit(x) for pair in zip(names, shares.tolist(), strict=True) for x in pair]) if len(cells) else None
-    return F.lit(1.0) if table is None else F.element_at(table, F.concat_ws("\n", *merged.values()))
+    every = float(cells.agg(F.sum("n_tokens")).first()[0] or 1)
+    targets = {side: stored(target, "mixing-targets") for side, target in targets.items()}
+    kept = [*SIDES, "n_tokens"]
+    now = cells.select(*kept, (F.col("n_tokens") / F.lit(every or 1.0)).alias("mass"))
+    for _ in range(rounds):
+        off = []
+        for side, target in targets.items():
+            sums = now.groupBy(side).agg(F.sum("mass").alias("sum")).join(target, side)
+            scale = F.when(F.col("sum") > 0, F.col("wanted") / F.col("sum")).otherwise(0.0)
+            now = now.join(sums.select(side, scale.alias("scale"), F.abs(F.col("sum") - F.col("wanted")).alias(f"off_{side}")), side)
+            off.append(f"off_{side}")
+            now = now.select(*kept, (F.col("mass") * F.col("scale")).alias("mass"), *off)
+        now = stored(now, "mixing-round")
+        if (now.agg(F.max(F.greatest(*off, F.lit(0.0)))).first()[0] or 0.0) < 1e-10:
+            break
+        now = now.select(*kept, "mass")
+    return now.select(*SIDES, F.when(F.col("n_tokens") > 0, F.col("mass") * every / F.col("n_tokens")).otherwise(1.0).alias("weight"))
+
+
+def probabilities(rows: DataFrame, targets: Mapping[str, Mapping[str, float]] | None, power: float) -> DataFrame:
+    """``source, lang, topic, probability`` for described ``rows``: the raked weight of each cell over the largest weight."""
+    cells = stored(rows.groupBy(*SIDES).agg(F.sum("n_tokens").alias("n_tokens")), "mixing-cells")
+    wanted = {s: wanted_shares(cells, s, (targets or {}).get(s), power) for s in SIDES}
+    small = cells.count() <= IN_MEMORY
+    if small:
+        held = cells.toPandas()
+        held["weight"] = rake(held, {s: t.toPandas().set_index(s)["wanted"] for s, t in wanted.items()})
+        found = cells.sparkSession.createDataFrame(list(held[[*SIDES, "weight"]].itertuples(index=False, name=None)),
+                                                   "source string, lang string, topic string, weight double")
+    else:
+        found = stored(rake_table(cells, wanted), "mixing-weights")
+    largest = found.agg(F.max("weight")).first()[0] or 1.0
+    found = found.select(*SIDES, (F.col("weight") / F.lit(largest)).alias("probability"))
+    return F.broadcast(found) if small else found
 
 
 def mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, power: float = 0.9) -> DataFrame:
@@ -124,12 +153,12 @@ def mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
     the sample equal the targets wherever targets and data allow it.
     """
     rows = stored(described(docs, ["doc_id"]), "mixing-documents")
-    chance = probabilities(rows, targets, power)
-    return (rows.select("doc.doc_id", *SIDES, "n_tokens", chance.alias("probability"), "draw")
+    return (rows.join(probabilities(rows, targets, power), list(SIDES))
+            .select("doc.doc_id", *SIDES, "n_tokens", "probability", "draw")
             .withColumn("sampled", F.col("draw") < F.col("probability")).drop("draw"))
 
 
 def sample_mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, power: float = 0.9) -> DataFrame:
     """The sampled documents, in the columns of ``docs``; texts are read twice rather than stored."""
     rows = described(docs, docs.columns)
-    return rows.filter(F.col("draw") < probabilities(rows, targets, power)).select("doc.*")
+    return rows.join(probabilities(rows, targets, power), list(SIDES)).filter("draw < probability").select("doc.*")

@@ -107,6 +107,22 @@ def test_raked_weights_meet_all_targets():
         assert np.allclose((mass.groupby(cells[side]).sum() / mass.sum()).sort_index(), target.sort_index(), atol=1e-6)
 
 
+def test_every_source_keeps_its_own_target(spark, monkeypatch):
+    # Made up for the test: 300 sources of falling size in two languages; the smallest is to get a tenth of all tokens.
+    docs = spark.createDataFrame([(i * 2 + j, "word " * (320 - i), ("en", "de")[j], f"s{i:03d}") for i in range(300) for j in range(2)],
+                                 "doc_id long, text string, lang string, source string")
+    wanted = {f"s{i:03d}": 0.9 / 299 for i in range(299)} | {"s299": 0.1}
+    found = []
+    for limit in (mixing.IN_MEMORY, 0):
+        monkeypatch.setattr(mixing, "IN_MEMORY", limit)
+        got = mixing.mixture(docs, {"source": wanted, "lang": {"en": 0.7, "de": 0.3}}).toPandas().set_index("doc_id").sort_index()
+        mass = got.n_tokens * got.probability
+        for side, target in (("source", wanted), ("lang", {"en": 0.7, "de": 0.3})):
+            assert np.allclose((mass.groupby(got[side]).sum() / mass.sum()).sort_index(), pd.Series(target).sort_index(), atol=1e-6)
+        found.append(got.probability)
+    assert len(found[0]) == 600 and np.allclose(*found)
+
+
 def test_mixture_on_odd_rows(docs, rows, nothing):
     got = mixing.mixture(docs).toPandas()
     assert len(got) == len(rows) and got.probability.between(0, 1).all()
