@@ -140,6 +140,25 @@ def test_history_and_batch_guards(spark):
     V.validate_request_batch(spark.createDataFrame([(5, 2, "2022-08-15", "cold", "mint", "n4")], REQ), hist)
 
 
+def test_ready_made_queries_fit_all_trees(monkeypatch):
+    from shipcast.plans import models
+
+    fitted = []
+    monkeypatch.setattr(models, "run_train_job", lambda spark, raw, calendar, out, params, **_: fitted.append(params))
+    monkeypatch.setattr(models, "walk_forward", lambda frame, spec, params: fitted.append(params))
+    for name in ("raw_lines", "holidays", "weekly_panel", "input_folder", "run_folder", "job_log", "write_and_reload"):
+        monkeypatch.setattr(models, name, lambda *_: "")
+    monkeypatch.setattr(models.FE, "model_frame", lambda *_: None)
+
+    class Session:
+        def createDataFrame(self, *_):
+            return None
+
+    models.train_forecast_models(Session(), "")
+    models.walk_forward_backtest(Session(), "")
+    assert fitted == [M.BoostParams()] * 3 and fitted[0].trees == 450
+
+
 def test_train_job_metrics_match_its_predictions_and_serving_quarantines(spark, tmp_path):
     import json
 
