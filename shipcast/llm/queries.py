@@ -65,11 +65,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of each document, in shards whose row counts differ by one at most."""
+    sharded = sharding.shard_rows(_table(spark, data_dir, "documents"), "doc_id", SHARDS)
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return sharding.shard_rows(rows, "doc_id", SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from shipcast.llm import sentencepieces, sharding, token_files
+from shipcast.llm import queries, sentencepieces, sharding, token_files
 from shipcast.llm.queries import tokenizer_file
 
 
@@ -45,6 +45,16 @@ def test_shards_are_even_and_slots_gapless(docs, rows, nothing):
     assert sharding.shard_rows(nothing, "doc_id").count() == 0
 
 
+def test_whole_documents_are_sharded(spark, docs, rows, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    given, shard_rows = [], sharding.shard_rows
+    monkeypatch.setattr(sharding, "shard_rows", lambda rows, *a: given.append(rows.columns) or shard_rows(rows, *a))
+    got = queries.balanced_shards(spark, str(tmp_path)).collect()
+    assert given == [docs.columns]
+    assert sorted((r.size, r.text_crc32) for r in got) == sorted(
+        (len(t) + 1, zlib.crc32(t)) for t in ((r[1] or "").encode() for r in rows))
+
+
 def test_few_rows_leave_their_own_shard():
     places, owners = sharding.ring(16, 64)
     counts = np.random.default_rng(0).multinomial(100_000, np.full(1025, 1 / 1025))
