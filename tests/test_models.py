@@ -145,10 +145,9 @@ def test_ready_made_queries_fit_all_trees(monkeypatch):
 
     fitted = []
     monkeypatch.setattr(models, "run_train_job", lambda spark, raw, calendar, out, params, **_: fitted.append(params))
-    monkeypatch.setattr(models, "walk_forward", lambda frame, spec, params: fitted.append(params))
-    for name in ("raw_lines", "holidays", "weekly_panel", "input_folder", "run_folder", "job_log", "write_and_reload"):
+    monkeypatch.setattr(models, "walk_forward", lambda frames, params: fitted.append(params) or [])
+    for name in ("raw_lines", "holidays", "frame_for", "input_folder", "run_folder", "job_log"):
         monkeypatch.setattr(models, name, lambda *_: "")
-    monkeypatch.setattr(models.FE, "model_frame", lambda *_: None)
 
     class Session:
         def createDataFrame(self, *_):
@@ -156,7 +155,7 @@ def test_ready_made_queries_fit_all_trees(monkeypatch):
 
     models.train_forecast_models(Session(), "")
     models.walk_forward_backtest(Session(), "")
-    assert fitted == [M.BoostParams()] * 3 and fitted[0].trees == 450
+    assert fitted == [M.BoostParams()] * 2 and fitted[0].trees == 450
 
 
 def test_train_job_metrics_match_its_predictions_and_serving_quarantines(spark, tmp_path):
