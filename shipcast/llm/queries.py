@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipcast.llm import mixing, naming, passages, perplexity, rules, sentencepieces, sharding, simhash, token_files, toxicity
-from shipcast.llm.common import stored
+from shipcast.llm import (manifest, mixing, naming, passages, perplexity, personal_data, rules, search, sentencepieces, sharding, simhash,
+                          token_files, toxicity)
+from shipcast.llm.common import ascii_lower, stored
 from shipcast.session import run_folder
 
 SHARDS = 16
@@ -99,3 +100,37 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability of each document for evened-out sources, languages and topics."""
     return mixing.mixture(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+BASE_KINDS = ("email", "ip", "card", "phone")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the plain kinds, their checksum, and all spans as text."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select("doc_id", *[F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of each document, folded again after a third of the texts were lower-cased to show that this is noticed."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = manifest.row_hash([*columns[:-1], ascii_lower(F.col("text"))])
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    built = manifest.build_manifest(_table(spark, data_dir, "documents"), "lang", "doc_id", columns,
+                                    {"altered": F.when(chosen, altered)})
+    steps = F.array_join(F.transform("steps", lambda s: F.concat(s.before, s.after)), "")
+    return built.proofs().select(
+        F.col("key").alias("doc_id"), F.col("hash").alias("leaf"), "subroot", "root", F.sha2(steps, 256).alias("proof_sha256"),
+        manifest.folded(F.coalesce("altered", "hash"), F.col("steps")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
