@@ -115,10 +115,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
 
+    def number_of(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    return found.select("doc_id", *[F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
+    return found.select("doc_id", *map(number_of, BASE_KINDS),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 

@@ -4,12 +4,13 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from shipcast.llm import manifest, personal_data, search
+from shipcast.llm import manifest, personal_data, queries, search
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -121,3 +122,21 @@ def test_manifest_of_one_row_and_of_none(spark, docs, nothing):
     assert [(p.hash, p.root, p.steps) for p in one.proofs().collect()] == [(one.root, one.root, [])]
     none = manifest.build_manifest(nothing, "lang", "doc_id", ["text"])
     assert none.root is None and none.proofs().count() == 0
+
+
+def test_queries_over_a_folder(spark, tmp_path):
+    # Made-up documents for the test.
+    texts = {1: "Mail a.b@c.de, 10.0.0.1!", 2: None, 3: "é +49 30 12345678 4111-1111-1111-1111", 6: "No capitals here", 12: "ALL", 18: ""}
+    rows = [(i, t, "en" if i % 2 else None, "s", None) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    assert found[1].spans == "email:5:13,ip:15:23"
+    for i, text in texts.items():
+        plain = plain_spans(text or "")
+        listed = ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in plain)
+        assert found[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [found[i][f"n_{kind}"] for kind in queries.BASE_KINDS] == [sum(s[1] == k for s in plain) for k in range(4)]
+    proofs = queries.manifest_proofs(spark, str(tmp_path)).collect()
+    changed = {i for i, t in texts.items() if zlib.crc32(str(i).encode()) % 3 == 0 and t and t != t.translate(UPPER)}
+    assert changed and {p.doc_id for p in proofs if not p.verified} == changed
+    assert {p.folded_root == p.root for p in proofs} == {True, False}
