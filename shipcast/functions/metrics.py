@@ -50,7 +50,10 @@ def segment_metrics(y: Column | str, p: Column | str) -> list[Column]:
         F.count(F.lit(1)).alias("rows")]
 
 
-def finite_sum(c: Column | str) -> Column:
-    """Sum of a double column; NaN and infinite values do not count."""
+def measure_sum(c: Column | str) -> Column:
+    """Sum of a measure. NaN is a missing value and does not count.
+
+    A number too large for a double is infinite from its typing on, and so is every total it is in.
+    """
     value = _c(c).cast("double")
-    return F.sum(F.when(F.abs(value) < float("inf"), value))
+    return F.sum(F.when(~F.isnan(value), value))

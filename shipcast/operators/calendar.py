@@ -107,3 +107,29 @@ def holiday_calendar_coverage(panel: DataFrame, calendar: DataFrame, date_col: s
     n = F.coalesce(F.col("holidays"), F.lit(0)).cast("long")
     return joined.select("year", F.col("weeks").cast("long").alias("weeks"), n.alias("holidays"),
                          (n > 0).alias("covered"))
+
+
+def holiday_uplift(panel: DataFrame, calendar: DataFrame, after_days: int = 6) -> DataFrame:
+    """Mean weekly volume of each warehouse in each holiday's season against its normal weeks of that year.
+
+    A season runs from ``pre_window_days`` before the holiday to ``after_days`` after it,
+    and counts if it lies between the panel's first and last week. Seasons overlap; normal
+    are the weeks in none of them. A week without shipments counts as 0.
+    """
+    span = panel.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).first()
+    first, last = F.lit(span.first).cast("date"), F.lit(span.last).cast("date")
+    days = F.sequence(F.date_sub("date", F.col("pre_window_days")), F.date_add("date", after_days))
+    whole = (F.date_sub("date", F.col("pre_window_days")) >= first) & (F.date_add("date", after_days) <= last)
+    seasons = (calendar.select("name", "date", whole.alias("whole"), F.explode(days).alias("week_start"))
+               .where(F.weekday("week_start") == 0))
+    shipped = panel.groupBy("whseid", "week_start").agg(F.sum("total_cbm").alias("cbm"))
+    mondays = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
+    volume = (panel.select("whseid").distinct().select("whseid", F.explode(mondays).alias("week_start"))
+              .join(shipped, ["whseid", "week_start"], "left").select("whseid", "week_start", F.coalesce("cbm", F.lit(0.0)).alias("cbm")))
+    normal = (volume.join(seasons.select("week_start").distinct(), "week_start", "left_anti")
+              .groupBy("whseid", F.year("week_start").alias("year")).agg(F.avg("cbm").alias("normal_cbm")))
+    peaks = (volume.join(seasons.where("whole"), "week_start").groupBy("whseid", "name", "date")
+             .agg(F.count(F.lit(1)).cast("int").alias("season_weeks"), F.avg("cbm").alias("season_cbm")))
+    return peaks.withColumn("year", F.year("date")).join(normal, ["whseid", "year"], "left").select(
+        "whseid", "name", "date", "season_weeks", "season_cbm", "normal_cbm",
+        (F.try_divide("season_cbm", "normal_cbm") - 1).alias("uplift"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shipcast import SERIES_KEYS
 from shipcast.functions.bands import DEFAULT_WEEKLY_CAPACITY_CBM, capacity_status, capacity_status_of
-from shipcast.functions.metrics import finite_sum
+from shipcast.functions.metrics import measure_sum
+from shipcast.functions.text import canonical_key, nan_to_null
 
 PLAN_COLUMNS = ("week_start",) + SERIES_KEYS + ("is_holiday_season", "is_tet_season", "total_qty",
                                                  "predicted_total_qty", "total_cbm", "predicted_total_cbm")
@@ -59,14 +60,14 @@ def headline_kpis(plan: DataFrame) -> DataFrame:
     0.0 when every volume is NULL.
     """
     weekly = plan.groupBy("week_start").agg(
-        finite_sum("predicted_total_qty").alias("wq"), finite_sum("predicted_total_cbm").alias("wc"),
-        finite_sum("total_qty").alias("wa"), F.count(F.lit(1)).alias("n"))
+        measure_sum("predicted_total_qty").alias("wq"), measure_sum("predicted_total_cbm").alias("wc"),
+        measure_sum("total_qty").alias("wa"), F.count(F.lit(1)).alias("n"))
     any_rows = F.sum("n") > 0
     best = _best("wq", -_day("week_start"), "neg_day")
-    bias = F.coalesce(F.try_divide(finite_sum("wq") - finite_sum("wa"), finite_sum("wa")), F.lit(0.0))
+    bias = F.coalesce(F.try_divide(measure_sum("wq") - measure_sum("wa"), measure_sum("wa")), F.lit(0.0))
     return weekly.agg(
-        F.when(any_rows, finite_sum("wq")).alias("forecast_qty"),
-        F.when(any_rows, F.coalesce(finite_sum("wc"), F.lit(0.0))).alias("forecast_cbm"),
+        F.when(any_rows, measure_sum("wq")).alias("forecast_qty"),
+        F.when(any_rows, F.coalesce(measure_sum("wc"), F.lit(0.0))).alias("forecast_cbm"),
         F.when(any_rows, F.date_from_unix_date(-best["neg_day"])).alias("peak_week"),
         F.when(any_rows, bias).alias("qty_bias"))
 
@@ -74,7 +75,7 @@ def headline_kpis(plan: DataFrame) -> DataFrame:
 def peak_volume_alert(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
     """Week of largest forecast volume, that volume and its capacity status."""
     weekly = plan.groupBy("week_start").agg(
-        F.coalesce(finite_sum("predicted_total_cbm"), F.lit(0.0)).alias("wc"))
+        F.coalesce(measure_sum("predicted_total_cbm"), F.lit(0.0)).alias("wc"))
     best = weekly.agg(_best("wc", -_day("week_start"), "neg_day").alias("b"))
     peak_cbm = F.coalesce(F.col("b.v"), F.lit(0.0))
     return best.select(F.date_from_unix_date(-F.col("b.neg_day")).alias("peak_week"),
@@ -84,7 +85,7 @@ def peak_volume_alert(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY
 def weekly_plan(plan: DataFrame) -> DataFrame:
     """Actual and forecast quantity and volume per week; a sum over only NULLs is 0.0."""
     def total(c: str) -> F.Column:
-        return F.coalesce(finite_sum(c), F.lit(0.0))
+        return F.coalesce(measure_sum(c), F.lit(0.0))
 
     return plan.groupBy("week_start").agg(
         total("total_qty").alias("actual_qty"), total("predicted_total_qty").alias("predicted_qty"),
@@ -101,7 +102,7 @@ def warehouse_load(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY_CB
 
     The total over all weeks is compared with a weekly capacity on purpose.
     """
-    totals = plan.groupBy("whseid").agg(F.coalesce(finite_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
+    totals = plan.groupBy("whseid").agg(F.coalesce(measure_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
     ranked = totals.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("predicted_cbm"), F.asc("whseid"))).cast("int"))
     return ranked.select("whseid", "predicted_cbm", "rank",
@@ -111,12 +112,29 @@ def warehouse_load(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY_CB
 def warehouse_weekly_capacity(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
     """Forecast volume per warehouse and week against the weekly capacity."""
     per_week = plan.groupBy("whseid", "week_start").agg(
-        F.coalesce(finite_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
+        F.coalesce(measure_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
     return per_week.select("whseid", "week_start", "predicted_cbm",
                            (F.col("predicted_cbm") / F.lit(float(capacity))).alias("utilisation"),
                            capacity_status(F.col("predicted_cbm"), capacity).alias("status"))
 
 
+def warehouse_own_capacity(plan: DataFrame, capacities: DataFrame, default: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
+    """Forecast volume per warehouse and week against the warehouse's own capacity.
+
+    Of several capacities of one warehouse, however it is spelled, the smallest counts;
+    missing ones are ignored, and a warehouse without any gets ``default``. Capacities
+    of 0 or less are no threshold.
+    """
+    own = capacities.select(canonical_key("whseid").alias("whseid"), nan_to_null("weekly_capacity_cbm").alias("own")).where(
+        F.col("own").isNotNull()).groupBy("whseid").agg(F.min("own").alias("own"))
+    load = plan.groupBy("whseid", "week_start").agg(F.coalesce(measure_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
+    capacity = F.coalesce(F.col("own"), F.lit(float(default)))
+    return load.join(own, "whseid", "left").select(
+        "whseid", "week_start", "predicted_cbm", capacity.alias("weekly_capacity_cbm"),
+        F.when(capacity > 0, F.col("predicted_cbm") / capacity).alias("utilisation"),
+        capacity_status_of(F.col("predicted_cbm"), capacity).alias("status"))
+
+
 def warehouse_monthly_outlook(plan: DataFrame, weekly_capacity: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
     """Forecast volume per warehouse and month against that month's capacity.
 
@@ -127,7 +145,7 @@ def warehouse_monthly_outlook(plan: DataFrame, weekly_capacity: float = DEFAULT_
     month = F.trunc("week_start", "month")
     weeks = plan.groupBy(month.alias("month")).agg(F.count_distinct("week_start").alias("weeks"))
     volume = plan.groupBy("whseid", month.alias("month")).agg(
-        F.coalesce(finite_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
+        F.coalesce(measure_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
     capacity = F.col("weeks") * F.lit(float(weekly_capacity))
     return volume.join(weeks, "month").select(
         "whseid", "month", "predicted_cbm", F.col("weeks").cast("long").alias("weeks"), capacity.alias("capacity"),
@@ -141,7 +159,7 @@ def top_contributors(plan: DataFrame) -> DataFrame:
     Ties go to the smallest brand, warehouse or week; everything is NULL without rows.
     """
     def leader(key: str, value: str, skip_nulls_to_zero: bool) -> DataFrame:
-        total = finite_sum(value)
+        total = measure_sum(value)
         if skip_nulls_to_zero:
             total = F.coalesce(total, F.lit(0.0))
         grouped = plan.groupBy(key).agg(total.alias("v"))
@@ -151,7 +169,7 @@ def top_contributors(plan: DataFrame) -> DataFrame:
 
     brand = leader("brand", "predicted_total_qty", False)
     whse = leader("whseid", "predicted_total_cbm", True)
-    week = plan.groupBy("week_start").agg(finite_sum("predicted_total_qty").alias("v")) \
+    week = plan.groupBy("week_start").agg(measure_sum("predicted_total_qty").alias("v")) \
         .agg(_best("v", -_day("week_start"), "neg_day").alias("b"))
     rows = (brand.select(F.col("b.k").alias("top_brand"), F.col("b.v").alias("top_brand_qty"))
             .unionByName(whse.select(F.col("b.k").alias("top_whseid"), F.col("b.v").alias("top_whseid_cbm")),

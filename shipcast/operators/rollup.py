@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipcast import SERIES_KEYS
-from shipcast.functions.metrics import finite_sum
+from shipcast.functions.metrics import measure_sum
 from shipcast.functions.text import monday_on_or_before, parse_plain_date
 
 WEEKLY_COLUMNS = ("week_start",) + SERIES_KEYS + ("total_qty", "total_cbm")
@@ -21,7 +21,7 @@ WEEKLY_COLUMNS = ("week_start",) + SERIES_KEYS + ("total_qty", "total_cbm")
 def weekly_panel(clean: DataFrame, date_col: str = "ship_date") -> DataFrame:
     """One row per Monday-start week and series with at least one line; no gap filling."""
     return (clean.groupBy(monday_on_or_before(F.col(date_col)).alias("week_start"), *SERIES_KEYS)
-            .agg(finite_sum("total_qty").alias("total_qty"), finite_sum("total_cbm").alias("total_cbm")))
+            .agg(measure_sum("total_qty").alias("total_qty"), measure_sum("total_cbm").alias("total_cbm")))
 
 
 def weekly_contract(panel: DataFrame, week_col: str = "week_start") -> DataFrame:
@@ -64,13 +64,13 @@ def validate_weekly(panel: DataFrame, min_date_span_days: int = 0) -> None:
 def monthly_trend(df: DataFrame, date_col: str) -> DataFrame:
     """Quantity and volume per calendar month of ``date_col`` (month = its first day)."""
     return (df.groupBy(F.trunc(F.col(date_col).cast("date"), "month").alias("month"))
-            .agg(finite_sum("total_qty").alias("total_qty"), finite_sum("total_cbm").alias("total_cbm")))
+            .agg(measure_sum("total_qty").alias("total_qty"), measure_sum("total_cbm").alias("total_cbm")))
 
 
 def weekly_total(panel: DataFrame) -> DataFrame:
     """Totals over all series per week, with the number of series that shipped."""
     return panel.groupBy("week_start").agg(
-        finite_sum("total_qty").alias("total_qty"), finite_sum("total_cbm").alias("total_cbm"),
+        measure_sum("total_qty").alias("total_qty"), measure_sum("total_cbm").alias("total_cbm"),
         F.count(F.lit(1)).alias("series"))
 
 
@@ -80,7 +80,7 @@ def ranked_totals(panel: DataFrame, key: str, order_by: str, other: str) -> Data
     The ranking window has no partition key; it runs over the aggregated rows,
     one per distinct key value, not over fact rows.
     """
-    totals = panel.groupBy(key).agg(finite_sum(order_by).alias(order_by), finite_sum(other).alias(other))
+    totals = panel.groupBy(key).agg(measure_sum(order_by).alias(order_by), measure_sum(other).alias(other))
     w = Window.orderBy(F.desc(order_by), F.asc(key))
     return totals.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -107,7 +107,7 @@ def dataset_summary(df: DataFrame, target: str = "total_qty") -> DataFrame:
         dmin, dmax = F.min(d), F.max(d)
     else:
         dmin = dmax = F.lit(None).cast("date")
-    tsum = finite_sum(F.col(target).try_cast("double")) if target in df.columns else F.lit(None).cast("double")
+    tsum = measure_sum(F.col(target).try_cast("double")) if target in df.columns else F.lit(None).cast("double")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.lit(len(df.columns)).alias("columns"),
                   dmin.alias("date_min"), dmax.alias("date_max"), tsum.alias("target_sum"))
 
@@ -125,7 +125,7 @@ def coverage_profile(clean: DataFrame, approximate: bool = False, rsd: float = 0
         F.count(F.lit(1)).alias("rows"), F.min("ship_date").alias("first_ship_date"),
         F.max("ship_date").alias("last_ship_date"), distinct("category").alias("categories"),
         distinct("brand").alias("brands"), distinct("whseid").alias("warehouses"),
-        finite_sum("total_qty").alias("total_qty"), finite_sum("total_cbm").alias("total_cbm"))
+        measure_sum("total_qty").alias("total_qty"), measure_sum("total_cbm").alias("total_cbm"))
 
 
 def filter_domain(panel: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def filter_domain(panel: DataFrame) -> DataFrame:
 def peak_week(df: DataFrame, value_col: str, week_col: str = "week_start") -> DataFrame:
     """One row: the week with the largest summed ``value_col`` (earliest on a tie)
     and that sum; NULLs when there is no week."""
-    totals = df.groupBy(week_col).agg(finite_sum(value_col).alias("total")).where(F.col("total").isNotNull())
+    totals = df.groupBy(week_col).agg(measure_sum(value_col).alias("total")).where(F.col("total").isNotNull())
     # The largest (total, -day) pair is the largest total, earliest week first on a tie.
     best = totals.agg(F.max(F.struct(F.col("total").alias("total"),
                                      (-F.unix_date(F.col(week_col))).alias("neg_day"))).alias("b"))

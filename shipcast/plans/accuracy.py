@@ -95,25 +95,29 @@ def moving_average_backtest(spark: SparkSession, data_dir: str, horizon: int = 1
     return parts[0].unionByName(parts[1])
 
 
-def brand_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    pred = standin_predictions(spark, data_dir, "total_qty")
-    return E.segment_table(pred, "total_qty", "predicted_total_qty", ["brand"])
-
-
-def high_uncertainty_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncertain_brands(predictions: DataFrame) -> DataFrame:
     """Brands whose quantity WMAPE is at least 50%, worst first."""
-    brands = brand_accuracy(spark, data_dir).where(F.col("wmape") >= HIGH_UNCERTAINTY_WMAPE)
+    brands = E.segment_table(predictions, "total_qty", "predicted_total_qty", ["brand"]).where(F.col("wmape") >= HIGH_UNCERTAINTY_WMAPE)
     ranked = E.rank_desc(brands, "wmape", "brand")
     return ranked.select("brand", (F.col("wmape") * 100).alias("wmape_pct"),
                          (F.col("forecast_bias") * 100).alias("bias_pct"), "rank",
                          F.lit("High uncertainty").alias("status"))
 
 
+def scorecard(metrics: DataFrame) -> DataFrame:
+    """Holdout metrics with error and bias in percent, and an accuracy status."""
+    return metrics.select("target", "mae", "rmse", (F.col("wmape") * 100).alias("wmape_pct"),
+                          (F.col("forecast_bias") * 100).alias("bias_pct"), wmape_status(F.col("wmape")).alias("status"))
+
+
+def high_uncertainty_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands whose quantity WMAPE is at least 50%, worst first."""
+    return uncertain_brands(standin_predictions(spark, data_dir, "total_qty"))
+
+
 def accuracy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target: MAE, RMSE, WMAPE and bias in percent, and an accuracy status."""
-    m = holdout_metrics_moving_average(spark, data_dir)
-    return m.select("target", "mae", "rmse", (F.col("wmape") * 100).alias("wmape_pct"),
-                    (F.col("forecast_bias") * 100).alias("bias_pct"), wmape_status(F.col("wmape")).alias("status"))
+    return scorecard(holdout_metrics_moving_average(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

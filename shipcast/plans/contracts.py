@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipcast.functions.metrics import finite_sum
+from shipcast.functions.metrics import measure_sum
 
 from shipcast.operators import contracts as V
 from shipcast.plans.quality import uploads
@@ -107,8 +107,8 @@ def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = F.col("panel_qty").isNotNull() & F.col("upload_qty").isNotNull()
     out = joined.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(matched).alias("matched_rows"),
-        finite_sum(F.when(matched, F.col("upload_qty"))).alias("upload_qty"),
-        finite_sum(F.when(matched, F.col("panel_qty"))).alias("panel_qty"),
+        measure_sum(F.when(matched, F.col("upload_qty"))).alias("upload_qty"),
+        measure_sum(F.when(matched, F.col("panel_qty"))).alias("panel_qty"),
         F.count_if(matched & (F.col("upload_qty") > INFLATION_FACTOR * F.col("panel_qty"))).alias("inflated_rows"))
     return out.select("upload_id", F.col("rows").cast("long").alias("rows"),
                       F.col("matched_rows").cast("long").alias("matched_rows"), "upload_qty", "panel_qty",

@@ -9,6 +9,7 @@ from shipcast import TARGETS
 from shipcast.operators import backtest as B
 from shipcast.operators import calendar as K
 from shipcast.operators import features as FE
+from shipcast.operators.drift import distribution_distance
 from shipcast.operators.rollup import validate_weekly
 from shipcast.plans.shipments import WEEKLY_PANEL_SQL, weekly_panel
 from shipcast.sources.sinks import input_version, staged
@@ -211,6 +212,57 @@ BACKTEST_FOLD_PLAN_SQL = (fold_plan_sql(MODEL_FRAME_SQL, "total_qty") + "\nUNION
                           + fold_plan_sql(MODEL_FRAME_CBM_SQL, "total_cbm"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
+    """How far each numeric model feature has moved between the training years and the test weeks."""
+    time_split_counts(spark, data_dir, split_date)
+    out = []
+    for t in TARGETS:
+        spec = FE.FeatureSpec(target=t)
+        numeric = [c for c in spec.feature_columns if c not in spec.keys]
+        moved = distribution_distance(frame_for(spark, data_dir, t).withColumn("target", F.lit(t)), numeric,
+                                      F.col("week_start") >= F.to_date(F.lit(split_date)), "target")
+        out.append(moved.select("target", "feature", F.col("mean_before").alias("train_mean"), F.col("mean_after").alias("test_mean"),
+                                F.col("distance").alias("drift")))
+    return out[0].unionByName(out[1])
+
+
+def feature_drift_sql(target: str, frame_sql: str) -> str:
+    """SQL of the drift of one target's features."""
+    features = [c for c in FE.FeatureSpec(target=target).feature_columns if c not in FE.FeatureSpec().keys]
+    return f"""
+SELECT '{target}' AS target, feature, max(train_mean) AS train_mean, max(test_mean) AS test_mean, max(abs(a / n - b / m)) AS drift
+FROM (SELECT feature, avg(value) FILTER (WHERE NOT later) OVER f AS train_mean, avg(value) FILTER (WHERE later) OVER f AS test_mean,
+             count(*) FILTER (WHERE NOT later) OVER s AS a, count(*) FILTER (WHERE later) OVER s AS b,
+             count(*) FILTER (WHERE NOT later) OVER f AS n, count(*) FILTER (WHERE later) OVER f AS m
+      FROM (UNPIVOT (SELECT week_start >= DATE '{SPLIT_DATE}' AS later, {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in features)}
+                     FROM ({frame_sql}) q) ON {', '.join(features)} INTO NAME feature VALUE value) u
+      WINDOW f AS (PARTITION BY feature), s AS (PARTITION BY feature ORDER BY round(value, 6))) w
+GROUP BY feature"""
+
+
+FEATURE_DRIFT_SQL = feature_drift_sql("total_qty", MODEL_FRAME_SQL) + "\nUNION ALL\n" + feature_drift_sql("total_cbm", MODEL_FRAME_CBM_SQL)
+
+
+def holiday_peak_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more volume each warehouse ships around each holiday than in normal weeks."""
+    return K.holiday_uplift(weekly_panel(spark, data_dir), holidays(spark, data_dir))
+
+
+HOLIDAY_PEAK_UPLIFT_SQL = f"""
+WITH p AS ({WEEKLY_PANEL_SQL}),
+b AS (SELECT min(week_start) AS a, max(week_start) AS z FROM p),
+h AS (SELECT name, date, CAST(date - pre_window_days AS DATE) AS lo, CAST(date + 6 AS DATE) AS hi FROM holiday_calendar),
+mondays AS (SELECT CAST(unnest(generate_series(a, z, INTERVAL 7 DAY)) AS DATE) AS w FROM b),
+volume AS (SELECT s.whseid, w, coalesce(v, 0.0) AS v FROM (SELECT DISTINCT whseid FROM p) s CROSS JOIN mondays
+           LEFT JOIN (SELECT whseid, week_start AS w, sum(total_cbm) AS v FROM p GROUP BY ALL) t USING (whseid, w)),
+normal AS (SELECT whseid, year(w) AS y, avg(v) AS normal_cbm FROM volume
+           WHERE NOT EXISTS (SELECT 1 FROM h WHERE w BETWEEN lo AND hi) GROUP BY ALL),
+season AS (SELECT whseid, name, date, CAST(count(*) AS INTEGER) AS season_weeks, avg(v) AS season_cbm
+           FROM h, b, volume WHERE lo >= a AND hi <= z AND w BETWEEN lo AND hi GROUP BY ALL)
+SELECT s.*, normal_cbm, CASE WHEN normal_cbm <> 0 THEN season_cbm / normal_cbm - 1 END AS uplift
+FROM season s LEFT JOIN normal n ON n.whseid = s.whseid AND n.y = year(s.date)"""
+
+
 def series_lifecycle(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
     """Per series: first and last week, active and gap weeks, and its status at the split.
 

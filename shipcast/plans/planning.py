@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shipcast import SERIES_KEYS
 from shipcast.operators import planning as P
 from shipcast.plans.accuracy import STANDIN_CBM_SQL, STANDIN_QTY_SQL, standin_predictions
-from shipcast.plans.shipments import WEEKLY_PANEL_SQL, weekly_panel
+from shipcast.plans.shipments import WEEKLY_PANEL_SQL, key_sql, weekly_panel
+from shipcast.sources.tables import read_table
 
 # The slice planners look at by default: two categories, three warehouses, spring 2025.
 SLICE_CATEGORIES = ("AMBIENT", "SNACKS")
@@ -80,6 +81,11 @@ def forecast_detail_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.reading_order_positions(plan_rows(spark, data_dir))
 
 
+def capacity_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast volume per warehouse and week against that warehouse's own weekly capacity."""
+    return P.warehouse_own_capacity(plan_rows(spark, data_dir), read_table(spark, data_dir, "warehouse_capacity"))
+
+
 def history_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly history as planners look it up: totals per series, numbered with the newest week first."""
     panel = weekly_panel(spark, data_dir)
@@ -173,3 +179,13 @@ SELECT v.whseid, v.month, v.predicted_cbm, w.weeks, w.weeks * 25000.0 AS capacit
        CASE WHEN v.predicted_cbm / (w.weeks * 25000.0) >= 1 THEN 'Over capacity'
             WHEN v.predicted_cbm / (w.weeks * 25000.0) >= 0.85 THEN 'Near capacity' ELSE 'Within capacity' END AS status
 FROM v JOIN w USING (month)"""
+
+CAPACITY_BY_WAREHOUSE_SQL = f"""
+WITH own AS (SELECT {key_sql('whseid')} AS whseid, min(weekly_capacity_cbm) AS capacity FROM warehouse_capacity
+             WHERE weekly_capacity_cbm IS NOT NULL AND NOT isnan(weekly_capacity_cbm) GROUP BY 1),
+load AS (SELECT whseid, week_start, coalesce(sum(predicted_total_cbm), 0.0) AS predicted_cbm
+         FROM ({JOIN_TARGET_PREDICTIONS_SQL}) p GROUP BY ALL),
+rated AS (SELECT load.*, coalesce(capacity, 25000.0) AS weekly_capacity_cbm FROM load LEFT JOIN own USING (whseid)),
+used AS (SELECT *, CASE WHEN weekly_capacity_cbm > 0 THEN predicted_cbm / weekly_capacity_cbm END AS utilisation FROM rated)
+SELECT *, CASE WHEN utilisation IS NULL THEN 'No threshold' WHEN utilisation >= 1 THEN 'Over capacity'
+               WHEN utilisation >= 0.85 THEN 'Near capacity' ELSE 'Within capacity' END AS status FROM used"""

@@ -73,6 +73,12 @@ def run_weekly_job(spark: SparkSession, raw: DataFrame, out_dir: str, min_date_s
     return panel
 
 
+def panel_of(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """The weekly panel of raw shipment lines, built and stored; any other table is taken as the panel it is."""
+    is_raw = set(C.RAW_COLUMNS) <= set(C.normalize_headers(lines).columns)
+    return run_weekly_job(spark, lines, out_dir) if is_raw else lines
+
+
 def clean_shipment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw yearly shipment files to the stored clean line table.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,27 @@ def write_json_list(df: DataFrame, path: str) -> str:
     return path
 
 
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
+    """Write several tables as one new version under ``root`` and return its folder.
+
+    A version counts from the moment its list of tables is written, after all of them,
+    so that readers of the latest one never see half of it.
+    """
+    version = f"{root}/v={time.time_ns()}"
+    for name, table in tables.items():
+        write_table(table, f"{version}/{name}")
+    spark.createDataFrame([(name,) for name in tables], "name string").coalesce(1).write.text(f"{version}/published")
+    return version
+
+
+def latest_published(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest version under ``root`` that is complete, if there is one."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/v=*/published/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    versions = [s.getPath().getParent().getParent().toString() for s in found]
+    return max(versions, key=lambda v: int(v.rsplit("v=", 1)[1])) if versions else None
+
+
 # Stage tables written in this application, by (application, name, input version).
 _STAGES: dict[tuple, str] = {}
 

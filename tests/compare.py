@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("shipment_lines", "weekly_uploads", "forecast_requests", "run_events", "holiday_calendar")
+TABLES = ("shipment_lines", "weekly_uploads", "forecast_requests", "run_events", "holiday_calendar", "warehouse_capacity")
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
