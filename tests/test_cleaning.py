@@ -35,11 +35,13 @@ def test_line_with_null_key_is_dropped(spark):
     assert len(rows) == 1 and rows[0].total_qty == 6
 
 
-def test_repeat_across_files_keeps_first_file(spark):
-    line = ("2025-01-01", "dry", "wh01", "alpha", "10", "1")
-    df = raw(spark, [line + ("export_2026.csv",), line + ("export_2025.csv",)])
-    rows = C.clean_lines(df).collect()
-    assert len(rows) == 1 and rows[0].source_file == "export_2025.csv"
+def test_a_shipment_in_three_files_names_the_smallest(spark):
+    # Written differently in each file, twice in one of them; another time of day is another shipment.
+    df = raw(spark, [("2019-11-05", "toys", "r7", "kite", "12", "0.50", "south.csv"), ("2019-11-05", "Toys ", "R7", "kite", "12.0", "0.5", "north.csv"),
+                     ("2019-11-05", "toys", "r7", "KITE", "1.2e1", ".5", "west.csv"), ("2019-11-05", "toys", "r7", "kite", "12", "0.5", "west.csv"),
+                     ("2019-11-05 08:00:00", "toys", "r7", "kite", "12", "0.5", "west.csv")])
+    found = {str(r.ship_date): r.source_file for r in C.clean_lines(df).collect()}
+    assert found == {"2019-11-05 00:00:00": "north.csv", "2019-11-05 08:00:00": "west.csv"}
 
 
 def test_padded_and_cased_keys_are_one_series(spark):

@@ -8,38 +8,47 @@ from shipcast.operators import quality as Q
 UPLOAD = "week_start string, category string, brand string, whseid string, total_qty double"
 
 
-def small(spark):
-    # Made up for the test: weeks of one shop, one repeated, one without a key and returned.
-    rows = [("2021-06-07", "COLD", "MINT", "N4", 37.0), ("2021-06-07", "COLD", "MINT", "N4", 37.0),
-            ("2021-06-21", None, "MINT", "N4", -8.0), ("2021-07-05", "COLD", "MINT", "N4", 912.0)]
-    return spark.createDataFrame(rows, UPLOAD)
-
-
 def one(df):
     rows = df.collect()
     assert len(rows) == 1
     return rows[0]
 
 
-def test_counts_on_small_table(spark):
-    df = small(spark)
-    assert one(Q.missing_values(df))["count"] == 1
-    assert one(Q.duplicated_rows(df))["count"] == 1
-    neg = one(Q.negative_values(df))
-    assert neg["count"] == 1 and neg.details == {"total_qty": 1}
-    out = one(Q.outliers(df, "total_qty"))
-    assert (out.lower, out.upper, out["count"]) == (-319.25, 600.75, 1)
+def test_every_missing_cell_counts_and_so_does_every_further_copy(spark):
+    # Made-up cells for the test: one row lacks two keys, one a measure; three rows are alike, and so are two with gaps.
+    rows = [("2020-02-03", None, None, "R1", 4.0), ("2020-02-03", "JUICE", "LIME", "R1", None)] + [
+        ("2020-02-10", "JUICE", "LIME", "R2", 6.0)] * 3 + [(None, "JUICE", None, "R2", 6.0)] * 2
+    df = spark.createDataFrame(rows, UPLOAD)
+    assert one(Q.missing_values(df))["count"] == 2 + 1 + 2 * 2
+    assert one(Q.duplicated_rows(df))["count"] == 2 + 1
+
+
+def test_negatives_are_counted_per_measure(spark):
+    df = spark.createDataFrame([(-1.0, 2.0), (-2.0, -0.5), (0.0, None)], "total_qty double, total_cbm double")
+    r = one(Q.negative_values(df))
+    assert r["count"] == 3 and r.details == {"total_qty": 2, "total_cbm": 1}
+
+
+def test_a_value_below_the_lower_fence_is_an_outlier(spark):
+    # Quartiles 100.25 and 102.75, so the fences lie 3.75 beyond them.
+    df = spark.createDataFrame([(v,) for v in (104.0, 100.0, -50.0, 102.0, 101.0, 103.0)], "total_qty double")
+    r = one(Q.outliers(df, "total_qty"))
+    assert (r.lower, r.upper, r["count"]) == (96.5, 106.5, 1)
+
+
+def test_gaps_belong_to_their_series(spark):
+    # Two shops take turns; only the first misses weeks of its own.
+    weeks = {"R1": ("2020-02-03", "2020-02-24", "2020-03-02"), "R2": ("2020-02-10", "2020-02-17")}
+    df = spark.createDataFrame([(w, "JUICE", "LIME", shop, 1.0) for shop, ws in weeks.items() for w in ws], UPLOAD)
     gaps = Q.date_gaps(df, "week_start", ("category", "brand", "whseid")).collect()
-    assert [(g.category, g.missing_periods, str(g.first_missing_date)) for g in gaps] == [("COLD", 3, "2021-06-14")]
+    assert [(g.whseid, g.missing_periods, str(g.first_missing_date)) for g in gaps] == [("R1", 2, "2020-02-10")]
 
 
-def test_suite_severities(spark):
-    suite = Q.quality_suite(small(spark), split_date="2021-06-21", week_col="week_start").collect()
-    per = {}
-    for r in suite:
-        per[r.severity] = per.get(r.severity, 0) + 1
-    assert per == {"error": 1, "warning": 4, "info": 3}
-    assert [r.check for r in sorted(suite, key=lambda r: r.position)] == list(Q.SUITE_ORDER)
+def test_a_sound_table_passes_the_whole_suite(spark):
+    weeks = ("2020-02-03", "2020-02-10", "2020-02-17", "2020-02-24")
+    df = spark.createDataFrame([(w, "JUICE", "LIME", "R1", 5.0 + i) for i, w in enumerate(weeks)], UPLOAD)
+    suite = Q.quality_suite(df, split_date="2020-02-17", week_col="week_start").collect()
+    assert [(r.check, r.severity) for r in sorted(suite, key=lambda r: r.position)] == [(c, "info") for c in Q.SUITE_ORDER]
 
 
 def test_exact_quartiles_interpolate(spark):
@@ -78,16 +87,14 @@ def test_monday_check(spark):
     assert (r.severity, r["count"]) == ("warning", 0)
 
 
-def test_leakage_names_and_split(spark):
-    df = spark.createDataFrame([(d,) for d in ("2021-06-07", "2021-06-14", "2021-06-21")],
-                               "week_start string")
-    r = one(Q.leakage_risk(df, "week_start", "2021-06-14", ["total_cbm_lag_3", "total_cbm_diff_2", "total_cbm"],
-                           "total_cbm"))
-    assert (r.severity, r["count"], r.empty_side, r.flagged) == (
-        "warning", 1, False, ["total_cbm", "total_cbm_diff_2"])
-    unsorted = spark.createDataFrame([(d,) for d in ("2021-06-28", "2021-06-07", "2021-06-14")], "week_start string")
-    r = one(Q.leakage_risk(unsorted, "week_start", "2021-06-14"))
-    assert (r.severity, r["count"]) == ("info", 0)
+def test_leakage_risks_add_up(spark):
+    df = spark.createDataFrame([("2020-02-03",), ("not a date",), ("2020-02-10",)], "week_start string")
+    # Both parsable weeks lie before the split, and one feature is this week's quantity in disguise.
+    names = ["brand", "QTY_share", "history_of_qty", "qty_rolling_4", "Total_Qty"]
+    r = one(Q.leakage_risk(df, "week_start", "2021-01-04", names, "total_qty"))
+    assert (r.severity, r["count"], r.empty_side, r.flagged) == ("warning", 2, True, ["QTY_share", "Total_Qty"])
+    # The split week itself belongs to the later side.
+    assert one(Q.leakage_risk(df, "week_start", "2020-02-10"))["count"] == 0
 
 
 def test_invalid_date_sample(spark):
