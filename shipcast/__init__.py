@@ -3,7 +3,7 @@
 The package turns raw shipment lines into a clean, de-duplicated line table, rolls
 it up into Monday-start weekly series per (category, brand, warehouse), checks data
 quality, builds leakage-safe calendar, holiday and history features, trains and
-backtests boosted-tree models with Spark MLlib, scores forecast requests in batch
+backtests boosted-tree models, scores forecast requests in batch
 and derives accuracy, capacity and planning tables.
 
 Every operator takes and returns a ``pyspark.sql.DataFrame`` and stays lazy; only
