@@ -100,3 +100,17 @@ def test_compact_labels_match_python_formatting(spark, data_root):
         want = label(r.total_qty)
         # An exact tie may round either way; compare the numbers when the texts differ.
         assert r.label == want or (r.label[-1] == want[-1] and abs(float(r.label[:-1]) - float(want[:-1])) <= 0.1)
+
+
+def test_volume_effects_add_up_and_name_their_cause(spark):
+    import datetime as dt
+
+    from shipcast.plans.screening import volume_change
+
+    # Made-up yearly totals for the test: doubled, bulkier, lost and new series of one warehouse.
+    years = {"DOUBLED": ((10.0, 5.0), (20.0, 10.0)), "BULKIER": ((10.0, 5.0), (10.0, 8.0)), "LOST": ((4.0, 2.0), None), "NEW": (None, (6.0, 7.0))}
+    rows = [(dt.date(2022 + i, 5, 2), "C", b, "W", *side) for b, sides in years.items() for i, side in enumerate(sides) if side]
+    panel = spark.createDataFrame([(dt.date.fromordinal(r[0].toordinal() - r[0].weekday()), *r[1:]) for r in rows],
+                                  "week_start date, category string, brand string, whseid string, total_qty double, total_cbm double")
+    r = volume_change(panel).where("year = 2023").first()
+    assert (r.previous_cbm, r.cbm, r.new_cbm, r.lost_cbm, r.quantity_cbm, r.unit_volume_cbm) == (12.0, 25.0, 7.0, -2.0, 5.0, 3.0)
