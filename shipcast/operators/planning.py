@@ -118,23 +118,54 @@ def warehouse_weekly_capacity(plan: DataFrame, capacity: float = DEFAULT_WEEKLY_
                            capacity_status(F.col("predicted_cbm"), capacity).alias("status"))
 
 
-def warehouse_own_capacity(plan: DataFrame, capacities: DataFrame, default: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
-    """Forecast volume per warehouse and week against the warehouse's own capacity.
+def with_own_capacity(load: DataFrame, capacities: DataFrame, default: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
+    """Add ``weekly_capacity_cbm``, the capacity of each row's warehouse.
 
     Of several capacities of one warehouse, however it is spelled, the smallest counts;
-    missing ones are ignored, and a warehouse without any gets ``default``. Capacities
-    of 0 or less are no threshold.
+    missing ones are ignored, and a warehouse without any gets ``default``.
     """
     own = capacities.select(canonical_key("whseid").alias("whseid"), nan_to_null("weekly_capacity_cbm").alias("own")).where(
         F.col("own").isNotNull()).groupBy("whseid").agg(F.min("own").alias("own"))
+    return load.join(own, "whseid", "left").select(*load.columns, F.coalesce("own", F.lit(float(default))).alias("weekly_capacity_cbm"))
+
+
+def warehouse_own_capacity(plan: DataFrame, capacities: DataFrame, default: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
+    """Forecast volume per warehouse and week against the warehouse's own capacity; 0 or less is no threshold."""
     load = plan.groupBy("whseid", "week_start").agg(F.coalesce(measure_sum("predicted_total_cbm"), F.lit(0.0)).alias("predicted_cbm"))
-    capacity = F.coalesce(F.col("own"), F.lit(float(default)))
-    return load.join(own, "whseid", "left").select(
-        "whseid", "week_start", "predicted_cbm", capacity.alias("weekly_capacity_cbm"),
-        F.when(capacity > 0, F.col("predicted_cbm") / capacity).alias("utilisation"),
+    capacity = F.col("weekly_capacity_cbm")
+    return with_own_capacity(load, capacities, default).select(
+        "*", F.when(capacity > 0, F.col("predicted_cbm") / capacity).alias("utilisation"),
         capacity_status_of(F.col("predicted_cbm"), capacity).alias("status"))
 
 
+NO_ROOM = "no room"
+#: Moves below so many cubic metres are rounding, not volume.
+LEAST_MOVE_CBM = 0.001
+
+
+def relief_moves(load: DataFrame) -> DataFrame:
+    """Volume to move per week from warehouses over their capacity to those under it.
+
+    The largest excess is served first and fills the largest room first. Excess and room are
+    each laid end to end on one line per week; between two neighbouring ends, one warehouse
+    gives and one receives. So a week costs one row per warehouse, not one per pair. Excess
+    beyond all room goes to ``no room``. Warehouses without a capacity above 0 take no part.
+    """
+    gap = F.col("predicted_cbm") - F.col("weekly_capacity_cbm")
+    sides = load.where(F.col("weekly_capacity_cbm") > 0).select("week_start", "whseid", (gap > 0).alias("gives"), F.abs(gap).alias("cbm"))
+    in_turn = Window.partitionBy("week_start", "gives").orderBy(F.desc("cbm"), "whseid").rowsBetween(Window.unboundedPreceding, 0)
+    ends = sides.where(F.col("cbm") > 0).withColumn("end", F.sum("cbm").over(in_turn))
+    line = Window.partitionBy("week_start").orderBy("end", "gives", "whseid")
+    ahead = line.rowsBetween(0, Window.unboundedFollowing)
+
+    def owner(gives: bool) -> F.Column:
+        return F.first(F.when(F.col("gives") == gives, F.col("whseid")), ignorenulls=True).over(ahead)
+
+    moves = ends.select("week_start", owner(True).alias("from_whseid"), F.coalesce(owner(False), F.lit(NO_ROOM)).alias("to_whseid"),
+                        (F.col("end") - F.lag("end", 1, 0.0).over(line)).alias("moved_cbm"))
+    return moves.where(F.col("from_whseid").isNotNull() & (F.col("moved_cbm") >= LEAST_MOVE_CBM))
+
+
 def warehouse_monthly_outlook(plan: DataFrame, weekly_capacity: float = DEFAULT_WEEKLY_CAPACITY_CBM) -> DataFrame:
     """Forecast volume per warehouse and month against that month's capacity.
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipcast import SERIES_KEYS
+from shipcast.functions.bands import capacity_status_of
 from shipcast.operators import planning as P
+from shipcast.operators.reserve import reserve_forecast
 from shipcast.plans.accuracy import STANDIN_CBM_SQL, STANDIN_QTY_SQL, standin_predictions
+from shipcast.plans.features import holidays
 from shipcast.plans.shipments import WEEKLY_PANEL_SQL, key_sql, weekly_panel
 from shipcast.sources.tables import read_table
 
@@ -86,6 +92,18 @@ def capacity_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.warehouse_own_capacity(plan_rows(spark, data_dir), read_table(spark, data_dir, "warehouse_capacity"))
 
 
+def relieve_overloaded_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume to move each week from warehouses over their own capacity to those with room."""
+    return P.relief_moves(capacity_by_warehouse(spark, data_dir))
+
+
+def reserve_warehouse_space(spark: SparkSession, data_dir: str, start: str = "2025-01-06") -> DataFrame:
+    """Volume to expect and space to reserve at each warehouse, four weeks ahead, against its own capacity."""
+    forecast = reserve_forecast(weekly_panel(spark, data_dir), holidays(spark, data_dir), dt.date.fromisoformat(start))
+    return P.with_own_capacity(forecast, read_table(spark, data_dir, "warehouse_capacity")).withColumn(
+        "status", capacity_status_of(F.col("reserve_cbm"), F.col("weekly_capacity_cbm")))
+
+
 def history_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly history as planners look it up: totals per series, numbered with the newest week first."""
     panel = weekly_panel(spark, data_dir)
@@ -189,3 +207,15 @@ rated AS (SELECT load.*, coalesce(capacity, 25000.0) AS weekly_capacity_cbm FROM
 used AS (SELECT *, CASE WHEN weekly_capacity_cbm > 0 THEN predicted_cbm / weekly_capacity_cbm END AS utilisation FROM rated)
 SELECT *, CASE WHEN utilisation IS NULL THEN 'No threshold' WHEN utilisation >= 1 THEN 'Over capacity'
                WHEN utilisation >= 0.85 THEN 'Near capacity' ELSE 'Within capacity' END AS status FROM used"""
+
+RELIEVE_OVERLOADED_WAREHOUSES_SQL = f"""
+WITH g AS (SELECT week_start, whseid, predicted_cbm - weekly_capacity_cbm AS gap FROM ({CAPACITY_BY_WAREHOUSE_SQL}) c
+           WHERE weekly_capacity_cbm > 0),
+e AS (SELECT *, sum(abs(gap)) OVER (PARTITION BY week_start, gap > 0 ORDER BY abs(gap) DESC, whseid ROWS UNBOUNDED PRECEDING) AS z
+      FROM g WHERE gap <> 0),
+o AS (SELECT week_start, whseid, z - gap AS a, z FROM e WHERE gap > 0),
+r AS (SELECT week_start, whseid, z + gap AS a, z FROM e WHERE gap < 0
+      UNION ALL SELECT week_start, 'no room', coalesce(max(z) FILTER (WHERE gap < 0), 0), 'infinity'::DOUBLE FROM e GROUP BY week_start)
+SELECT o.week_start, o.whseid AS from_whseid, r.whseid AS to_whseid, least(o.z, r.z) - greatest(o.a, r.a) AS moved_cbm
+FROM o JOIN r ON o.week_start = r.week_start AND o.a < r.z AND r.a < o.z
+WHERE least(o.z, r.z) - greatest(o.a, r.a) >= 0.001"""
