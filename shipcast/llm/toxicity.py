@@ -77,37 +77,47 @@ class Scorer:
 
 
 def train(texts: list[str], labels: list[int], rounds: int = 60, rate: float = 0.3, decay: float = 0.004,
-          least: int = 10) -> Scorer:
+          smoothing: float = 1.0) -> Scorer:
     """Train bucket vectors and the linear layer together, by Adam on the texts' log-loss.
 
-    Each text is represented by the stretch that scores highest so far. Buckets met
-    fewer than ``least`` times are left out, since they could only be memorised.
+    Each text is represented by the stretch that scores highest so far. Both classes weigh
+    the same, however rare toxic texts are. Buckets start from how much more often toxic
+    texts hold them, with ``smoothing`` texts added to both sides, so that few toxic texts
+    suffice and what was hardly ever met starts near 0.
     """
     names: dict[str, int] = {}
     docs = [(np.array([names.setdefault(w, len(names)) for w in t.split()], dtype=np.int32), y)
             for t, y in zip(texts, labels, strict=True) if t and not t.isspace()]
-    values, bias = np.full(BUCKETS, np.nan), float(np.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1)))
+    values, bias = np.full(BUCKETS, np.nan), 0.0
     if not docs or len({y for _, y in docs}) < 2:
         return Scorer(values, bias)
     target = np.array([y for _, y in docs], dtype=float)
+    toxic = target.sum()
+    clean = len(docs) - toxic
+    share = np.where(target > 0, 0.5 / toxic, 0.5 / clean)
     word = np.concatenate([d for d, _ in docs])
     doc = np.repeat(np.arange(len(docs)), [len(d) for d, _ in docs])
     at = np.concatenate([np.arange(len(d)) // STRETCH for d, _ in docs])
     stretch = np.concatenate([[0], np.cumsum((np.diff(doc) != 0) | (np.diff(at) != 0))])
     length, owner = np.bincount(stretch), doc[np.concatenate([[0], np.flatnonzero(np.diff(stretch)) + 1])]
     bucket, of = subwords(list(names))
-    known = np.bincount(bucket, weights=np.bincount(word, minlength=len(names))[of], minlength=BUCKETS) >= least
-    bucket, of = bucket[known[bucket]], of[known[bucket]]
+    holds, named = np.divmod(np.unique(doc * len(names) + word), len(names))
+    held = [np.bincount(bucket, weights=np.bincount(named, weights=side, minlength=len(names))[of], minlength=BUCKETS)
+            for side in (target[holds], 1 - target[holds])]
+    known = held[0] + held[1] > 0
+    # One word of a stretch is to count in full, though the stretch is averaged.
+    start = STRETCH * np.log((held[0] + smoothing) / toxic / (held[1] / clean + smoothing / toxic))
     size = np.maximum(np.bincount(of, minlength=len(names)), 1)
     rng = np.random.default_rng(0)
-    vectors, weights = rng.normal(0, 0.1, (BUCKETS, SIZE)), np.full(SIZE, SIZE ** -0.5)
+    weights = np.full(SIZE, SIZE ** -0.5)
+    vectors = rng.normal(0, 0.01, (BUCKETS, SIZE)) + start[:, None] * weights
     mean, square = np.zeros_like(vectors), np.zeros_like(vectors)
     starts = np.concatenate([[0], np.flatnonzero(np.diff(owner)) + 1])
     for step in range(1, rounds + 1):
         by_word = np.bincount(of, weights=(vectors @ weights)[bucket], minlength=len(names)) / size
         logits = np.bincount(stretch, weights=by_word[word]) / length + bias
         highest = np.maximum.reduceat(logits, starts)
-        error = (1 / (1 + np.exp(-np.clip(highest, -50, 50))) - target) / len(docs)
+        error = (1 / (1 + np.exp(-np.clip(highest, -50, 50))) - target) * share
         top = logits == highest[owner]
         back = np.where(top, error[owner], 0) / length
         by_word = np.bincount(word, weights=back[stretch], minlength=len(names)) / size

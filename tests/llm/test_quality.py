@@ -1,6 +1,7 @@
 """Quality rules, perplexity, toxicity and mixing on made-up texts."""
 
 import math
+import os
 import random
 
 import numpy as np
@@ -98,6 +99,23 @@ def test_toxicity_is_learnt_and_carries_over_to_misspellings(spark, docs, rows,
     assert toxicity.toxicity_scores(nothing, labels, F.lit(False)).count() == 0
 
 
+def test_few_toxic_texts_are_enough():
+    # Made up for the test: one marked word in long texts, and only 30 texts that hold one.
+    marks = ("grumkopf", "zwackel", "plurrig")
+    texts = [sentence(i, 60) + (f" {marks[i % 3]} " if i % 10 == 0 else " ") + sentence(-i, 60) for i in range(1, 601)]
+    labels = [int(i % 10 == 0) for i in range(1, 601)]
+    scorer = toxicity.train(texts[:300], labels[:300])
+    scores = [[scorer.score(t) for t, y in zip(texts[300:], labels[300:], strict=True) if y == toxic] for toxic in (0, 1)]
+    assert max(scores[0]) < min(scores[1]) and max(scores[0]) < 0.7
+    assert sum(s >= 0.7 for s in scores[1]) >= 20
+
+
+def test_toxic_texts_of_a_small_corpus_are_found(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    got = queries.toxicity_scores(spark, data).filter("held_out").join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id").toPandas()
+    assert got[got.toxic == 1].predicted.mean() > 0.4 and got[got.toxic == 0].predicted.mean() < 0.02
+
+
 def test_raked_weights_meet_all_targets():
     cells = pd.DataFrame([(s, x, t, n) for s, a in (("a", 9), ("b", 1)) for x, b in (("en", 5), ("de", 2)) for t, n in (("0", a * b), ("1", a + b))],
                          columns=["source", "lang", "topic", "n_tokens"])
