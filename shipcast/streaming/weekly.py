@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shipcast import SERIES_KEYS
 from shipcast.operators.clean import BUSINESS_KEY, complete_line, non_negative_line, type_lines
-from shipcast.streaming.updates import batch_writer, current_rows, use_rocksdb
+from shipcast.streaming.updates import arriving_files, batch_writer, current_rows, use_rocksdb
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (
     "actual_ship_date", "category", "whseid", "brand", "total_qty", "total_cbm", "week_no", "day_name", "remark",
@@ -34,15 +34,14 @@ def weekly_rollup(lines: DataFrame) -> DataFrame:
 
 
 def run_weekly_rollup(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
-                      files_per_trigger: int = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over every file available now and return the current weekly panel.
 
     Progress and aggregation state live under ``out_dir/checkpoint``; restarting
     with the same ``out_dir`` resumes from the saved progress.
     """
     use_rocksdb(spark)
-    lines = (spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", file_glob)
-             .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    lines = arriving_files(spark, source_dir, RAW_SCHEMA, file_glob, files_per_trigger)
     query = (weekly_rollup(lines).writeStream.outputMode("update")
              .foreachBatch(batch_writer(f"{out_dir}/updates"))
              .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())

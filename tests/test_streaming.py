@@ -85,3 +85,9 @@ def test_queries_read_tables_stored_as_file_or_folder_and_resume(spark, data_roo
     for folder in (source, str(tmp_path), str(tmp_path)):
         assert streams.stream_weekly_rollup(spark, folder).count() == want
         assert streams.stream_run_state(spark, folder).count() == runs
+
+
+def test_files_that_wait_together_make_one_batch_of_weekly_totals(spark, data_root, tmp_path):
+    spark.read.parquet(f"{data_root}/sf0.001/shipment_lines.parquet").limit(300).repartition(3).write.parquet(f"{tmp_path}/in")
+    run_weekly_rollup(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert [p.name for p in (tmp_path / "out" / "updates").iterdir()] == ["batch_id=0"]
