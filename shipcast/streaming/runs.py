@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipcast.operators.runs import run_partials, states_from_partials
-from shipcast.streaming.updates import batch_writer, current_rows, use_rocksdb
+from shipcast.streaming.updates import arriving_files, batch_writer, current_rows, use_rocksdb
 
 
 def run_state_stream(events: DataFrame) -> DataFrame:
@@ -21,11 +21,10 @@ def run_state_stream(events: DataFrame) -> DataFrame:
 
 
 def run_run_states(spark: SparkSession, source_dir: str, out_dir: str, schema, file_glob: str = "*.parquet",
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over every event file available now and return the current run states."""
     use_rocksdb(spark)
-    events = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    events = arriving_files(spark, source_dir, schema, file_glob, files_per_trigger)
     query = (run_state_stream(events).writeStream.outputMode("update")
              .foreachBatch(batch_writer(f"{out_dir}/updates"))
              .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())

@@ -91,3 +91,10 @@ def test_files_that_wait_together_make_one_batch_of_weekly_totals(spark, data_ro
     spark.read.parquet(f"{data_root}/sf0.001/shipment_lines.parquet").limit(300).repartition(3).write.parquet(f"{tmp_path}/in")
     run_weekly_rollup(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert [p.name for p in (tmp_path / "out" / "updates").iterdir()] == ["batch_id=0"]
+
+
+def test_event_files_that_wait_together_make_one_batch_of_run_states(spark, data_root, tmp_path):
+    events = spark.read.parquet(f"{data_root}/sf0.001/run_events.parquet")
+    events.repartition(3).write.parquet(f"{tmp_path}/in")
+    run_run_states(spark, f"{tmp_path}/in", f"{tmp_path}/out", events.schema)
+    assert [p.name for p in (tmp_path / "out" / "updates").iterdir()] == ["batch_id=0"]
