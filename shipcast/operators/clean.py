@@ -3,9 +3,8 @@ canonicalisation, incomplete and negative line removal, and de-duplication on
 the business key.
 
 Raw lines arrive as text from yearly exports. Cleaning is one lazy plan; the only
-shuffle is the de-duplication, which hashes the full six-column business key so
-that a series holding a large share of all lines is still spread over many tasks
-(the key includes the date and both measures).
+shuffle of the lines is the de-duplication, by ship date and series, so that a series
+holding a large share of all lines is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipcast.functions.text import canonical_key, parse_measure, parse_ship_date
@@ -94,24 +93,53 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return clean_typed_lines(type_lines(raw))
 
 
-def clean_typed_lines(typed: DataFrame) -> DataFrame:
-    """Clean shipment lines from raw export lines (lazy).
+def with_source_file(lines: DataFrame) -> DataFrame:
+    """``lines`` with a ``source_file``, NULL where they came without one."""
+    return lines if "source_file" in lines.columns else lines.withColumn("source_file", F.lit(None).cast("string"))
 
-    Typing, then drop lines missing any business value, then lines with a
-    negative measure, then collapse repeats of the business key: one row per
-    key, ``source_file`` the smallest file name that gave it, so the survivor
-    does not depend on row order. Map-side partial aggregation drops repeats
-    inside each input split before the shuffle.
+
+def numbered_files(lines: DataFrame) -> DataFrame:
+    """``source_file, file``: the names of the export files and their places in alphabetical order."""
+    names = lines.select("source_file").where(F.col("source_file").isNotNull()).distinct()
+    return names.select("source_file", F.row_number().over(Window.orderBy("source_file")).alias("file"))
+
+
+def gathered(lines: DataFrame) -> DataFrame:
+    """``lines`` with equal business keys in the same task.
+
+    Few lines repeat. Grouping them before the shuffle as well would hold, and spill,
+    nearly every line of an input split for little gain.
+    """
+    return lines.repartition("ship_date", *KEY_COLUMNS)
+
+
+def one_line_per_key(lines: DataFrame, files: DataFrame, *others: F.Column) -> DataFrame:
+    """One row per business key with the smallest ``source_file`` and the aggregates ``others``.
+
+    Files are compared by their number in ``files``: grouping with the smallest of
+    texts would sort all lines, with the smallest number it hashes them.
+    """
+    files = F.broadcast(files)
+    groups = (gathered(lines.join(files, "source_file", "left").drop("source_file"))
+              .groupBy(*[c for c in lines.columns if c == "week_start"], *BUSINESS_KEY).agg(F.min("file").alias("file"), *others))
+    return groups.join(files, "file", "left").drop("file")
+
+
+def clean_typed_lines(typed: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Clean shipment lines from typed lines (lazy).
+
+    Drops lines missing any business value and lines with a negative measure, and
+    collapses repeats of the business key: one row per key, ``source_file`` the
+    smallest file name that gave it, so the survivor does not depend on row order.
+    ``files`` are the ``numbered_files`` of the lines, found from ``typed`` unless given.
     """
-    if "source_file" not in typed.columns:
-        typed = typed.withColumn("source_file", F.lit(None).cast("string"))
+    typed = with_source_file(typed)
     # Usability depends on the business key alone, so it is carried through the
     # de-duplication and filtered after it. Filtering first would let the
     # optimizer inline the parsing expressions into the filter and parse every
     # line twice.
     rows = typed.select(*CLEAN_COLUMNS, (complete_line() & non_negative_line()).alias("usable"))
-    groups = rows.groupBy(*BUSINESS_KEY).agg(F.min("source_file").alias("source_file"),
-                                             F.bool_and("usable").alias("usable"))
+    groups = one_line_per_key(rows, files or numbered_files(typed), F.bool_and("usable").alias("usable"))
     return groups.where(F.col("usable")).select(*CLEAN_COLUMNS)
 
 

@@ -86,7 +86,7 @@ def load_files(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
     if version:
         merged = merged.unionByName(stored_table(spark, store, "lines", touched).withColumn("known", F.lit(True)))
     seen = Observation("merged lines")
-    merged = merged.groupBy("week_start", *C.BUSINESS_KEY).agg(F.min("source_file").alias("source_file"), F.bool_or("known").alias("known"))
+    merged = C.one_line_per_key(merged, C.numbered_files(merged), F.bool_or("known").alias("known"))
     merged = write_and_reload(spark, merged.observe(seen, *C.row_rule_columns()), f"{folder}/merged")
     broken = {rule: n for rule, n in seen.get.items() if n}
     if broken:

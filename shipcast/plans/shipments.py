@@ -53,8 +53,9 @@ def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
     """
     C.require_columns(C.normalize_headers(raw), C.RAW_COLUMNS, "raw shipment lines")
     raw_seen, clean_seen = Observation("raw shipment lines"), Observation("clean shipment lines")
-    typed = C.type_lines(raw).observe(raw_seen, F.count_if(F.col("ship_date").isNull()).alias("bad_ship_dates"))
-    checked = C.clean_typed_lines(typed).observe(clean_seen, *C.row_rule_columns())
+    lines = C.with_source_file(C.type_lines(raw))
+    typed = lines.observe(raw_seen, F.count_if(F.col("ship_date").isNull()).alias("bad_ship_dates"))
+    checked = C.clean_typed_lines(typed, C.numbered_files(lines)).observe(clean_seen, *C.row_rule_columns())
     clean = write_and_reload(spark, checked, f"{out_dir}/clean_lines")
     bad = raw_seen.get["bad_ship_dates"]
     if bad:

@@ -44,6 +44,18 @@ def test_a_shipment_in_three_files_names_the_smallest(spark):
     assert found == {"2019-11-05 00:00:00": "north.csv", "2019-11-05 08:00:00": "west.csv"}
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_grouped_without_sorting_them(spark):
+    df = raw(spark, [("2019-11-05", "toys", "r7", "kite", "12", "0.5", "south.csv"), ("2019-11-05", "toys", "r7", "kite", "12", "0.5", None)])
+    clean = C.clean_lines(df)
+    assert "SortAggregate" not in plan_of(clean)
+    assert [r.source_file for r in clean.collect()] == ["south.csv"]
+    assert [r.source_file for r in C.clean_lines(df.drop("source_file")).collect()] == [None]
+
+
 def test_padded_and_cased_keys_are_one_series(spark):
     df = raw(spark, [("2025-01-01", " dry ", "WH01\t", "  Alpha", "1", "1", "a.csv"),
                      ("2025-01-02", "DRY", "wh01", "alpha", "1", "1", "a.csv")])
