@@ -22,6 +22,9 @@ WHITE_SPACE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
 WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
                      + "\u2028\u2029\u202f\u205f\u3000")
 
+# Printable ASCII with no space at either end: nothing to strip. Most exported values are such.
+STRIPPED_ASCII = r"^[!-~]([ -~]*[!-~])?\z"
+
 # Key texts that mean "no value" in the exports, compared after upper-casing.
 MISSING_TOKENS = ("NA", "N/A", "NAN", "NULL", "NONE")
 
@@ -46,10 +49,11 @@ def _col(c: Column | str) -> Column:
 def strip_white_space(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (plain ``trim`` keeps tabs).
 
-    A character-set trim rather than a regular expression: this runs on every
-    key and measure of every raw line.
+    This runs on every key of every raw line, so the slow character-set trim is
+    left to texts that may need it.
     """
-    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
+    col = _col(c)
+    return F.when(col.rlike(STRIPPED_ASCII), col).otherwise(F.trim(col, F.lit(WHITE_SPACE_CHARS)))
 
 
 def canonical_key(c: Column | str) -> Column:
@@ -64,9 +68,10 @@ def parse_measure(c: Column | str) -> Column:
     ``NaN``, ``1,250``, ``12d`` and the like become NULL. A column that is
     already numeric has NaN mapped to NULL.
     """
-    col = _col(c)
-    s = strip_white_space(col.cast("string"))
-    return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
+    text = _col(c).cast("string")
+    s = F.trim(text, F.lit(WHITE_SPACE_CHARS))
+    # Most measures are plain numbers as they stand; only the others are trimmed.
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")).when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
 
 
 def nan_to_null(c: Column | str) -> Column:
