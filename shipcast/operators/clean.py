@@ -246,9 +246,9 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
             .when(~keys_ok, "missing_key")
             .when(~non_negative_line(), "negative_measure")
             .otherwise("survivor"))
-    # One pass: group lines by (step, business key). Removed lines collapse map-side;
-    # survivor groups give both the surviving lines and the distinct keys.
-    groups = typed.groupBy(step.alias("step"), *BUSINESS_KEY).agg(F.count(F.lit(1)).alias("n"))
+    # One pass: group lines by (step, business key); survivor groups give both the
+    # surviving lines and the distinct keys.
+    groups = gathered(typed.select(*BUSINESS_KEY)).groupBy(step.alias("step"), *BUSINESS_KEY).agg(F.count(F.lit(1)).alias("n"))
     per_step = groups.groupBy("step").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("keys"))
     totals = per_step.agg(
         *[F.coalesce(F.sum(F.when(F.col("step") == s, F.col("lines"))), F.lit(0)).alias(s)

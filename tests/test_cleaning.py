@@ -56,6 +56,23 @@ def test_lines_are_grouped_without_sorting_them(spark):
     assert [r.source_file for r in C.clean_lines(df.drop("source_file")).collect()] == [None]
 
 
+def repeated(spark):
+    # A zero with a sign is the same measure; broken lines repeat too.
+    return raw(spark, [("2019-11-05", "toys", "r7", "kite", "12", "-0.0", "a.csv"), ("2019-11-05", "toys", "r7", "kite", "12", "0", "b.csv"),
+                       (None, "toys", "r7", None, "-1", None, "a.csv"), (None, "toys", "r7", None, "-1", None, "a.csv")])
+
+
+def grouped_before_the_shuffle(df):
+    return "HashAggregate" in plan_of(df).rsplit("Exchange hashpartitioning(ship_date", 1)[1]
+
+
+def test_funnel_groups_lines_after_their_shuffle_only(spark):
+    funnel = C.cleaning_funnel(repeated(spark))
+    assert not grouped_before_the_shuffle(funnel)
+    assert {r.step: r.rows for r in funnel.collect()} == {
+        "missing_date_or_measure": 2, "missing_key": 0, "negative_measure": 0, "duplicate": 1, "kept": 1}
+
+
 def test_padded_and_cased_keys_are_one_series(spark):
     df = raw(spark, [("2025-01-01", " dry ", "WH01\t", "  Alpha", "1", "1", "a.csv"),
                      ("2025-01-02", "DRY", "wh01", "alpha", "1", "1", "a.csv")])
