@@ -196,13 +196,16 @@ def clean_contract(typed: DataFrame) -> DataFrame:
     for k in keys:
         nan_any = nan_any | (F.upper(k) == "NAN") | (k == "")
     negative = (F.col("total_qty") < 0) | (F.col("total_cbm") < 0)
-    # A struct makes NULL business values compare equal in the distinct count.
-    distinct_keys = F.count_distinct(F.struct(*[F.col(c) for c in BUSINESS_KEY]))
-    counts = typed.agg(
-        F.count_if(null_any).alias("null_values"),
-        F.count_if(F.coalesce(nan_any, F.lit(False))).alias("nan_keys"),
-        F.count_if(F.coalesce(negative, F.lit(False))).alias("negative_values"),
-        (F.count(F.lit(1)) - distinct_keys).alias("duplicate_keys"))
+    # The rules look at the business key alone, so they are judged once per key.
+    keys_found = gathered(typed.select(*BUSINESS_KEY)).groupBy(*BUSINESS_KEY).agg(F.count(F.lit(1)).alias("n"))
+
+    def lines_where(broken: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0))
+
+    counts = keys_found.agg(
+        lines_where(null_any).alias("null_values"), lines_where(nan_any).alias("nan_keys"),
+        lines_where(negative).alias("negative_values"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_keys"))
     rules = ("null_values", "nan_keys", "negative_values", "duplicate_keys")
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations"))

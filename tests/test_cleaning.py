@@ -73,6 +73,12 @@ def test_funnel_groups_lines_after_their_shuffle_only(spark):
         "missing_date_or_measure": 2, "missing_key": 0, "negative_measure": 0, "duplicate": 1, "kept": 1}
 
 
+def test_contract_groups_lines_after_their_shuffle_only(spark):
+    contract = C.clean_contract(C.type_lines(repeated(spark)))
+    assert not grouped_before_the_shuffle(contract)
+    assert {r.rule: r.violations for r in contract.collect()} == {"null_values": 2, "nan_keys": 0, "negative_values": 2, "duplicate_keys": 2}
+
+
 def test_padded_and_cased_keys_are_one_series(spark):
     df = raw(spark, [("2025-01-01", " dry ", "WH01\t", "  Alpha", "1", "1", "a.csv"),
                      ("2025-01-02", "DRY", "wh01", "alpha", "1", "1", "a.csv")])
