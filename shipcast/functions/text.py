@@ -80,28 +80,15 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def _date_then_time(c: Column, pattern: str) -> Column:
-    # The pattern fixes the shape and the time of day; the calendar check of the
-    # day is left to the date parser. The expression stays small on purpose: it
-    # runs on every raw line, and very large generated methods are not compiled
-    # by the JVM's just-in-time compiler.
-    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").cast("timestamp_ntz")
-
-    def part(pos: int) -> Column:
-        return F.coalesce(F.substring(c, pos, 2).try_cast("int"), F.lit(0))
-
-    time_of_day = F.make_dt_interval(F.lit(0), part(12), part(15), part(18).cast("decimal(8,6)"))
-    return (F.when(~c.rlike(pattern), F.lit(None).cast("timestamp_ntz"))
-            .when(F.length(c) == 10, day)
-            .otherwise(day + time_of_day))
-
-
 def parse_ship_date(c: Column | str) -> Column:
     """``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS`` to a zone-less timestamp, else NULL.
 
     Impossible dates such as ``2021-02-30`` are NULL as well.
     """
-    return _date_then_time(_col(c), SHIP_DATE)
+    # The pattern fixes the shape, so a plain cast can do the rest: it runs on every
+    # raw line and is several times faster than a parser with a date format.
+    col = _col(c)
+    return F.when(col.rlike(SHIP_DATE), col.try_cast("timestamp_ntz"))
 
 
 def parse_plain_date(c: Column | str) -> Column:

@@ -219,3 +219,11 @@ def test_text_after_a_date_is_not_ignored(spark):
     from shipcast.functions.text import parse_ship_date
     df = spark.createDataFrame([("2022-08-03\n",), ("2022-08-03",)], "d string")
     assert [r[0] is None for r in df.select(parse_ship_date(F.col("d"))).collect()] == [True, False]
+
+
+def test_ship_dates_are_cast_without_a_date_format(spark):
+    """Every raw line has a ship date, and parsing by a format takes several times as long as a cast."""
+    days = ["2024-02-29", "2023-02-29", "2021-04-31", "2021-13-01", "2021-12-31 23:59:59", "0001-01-01"]
+    dates = spark.createDataFrame([(d,) for d in days], "s string").select(parse_ship_date("s").alias("d"))
+    assert "yyyy-MM-dd" not in dates._jdf.queryExecution().analyzed().toString()
+    assert [r.d for r in dates.collect()] == [dt.datetime(2024, 2, 29), None, None, None, dt.datetime(2021, 12, 31, 23, 59, 59), dt.datetime(1, 1, 1)]
