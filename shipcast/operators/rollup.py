@@ -18,10 +18,10 @@ from shipcast.functions.text import monday_on_or_before, parse_plain_date
 WEEKLY_COLUMNS = ("week_start",) + SERIES_KEYS + ("total_qty", "total_cbm")
 
 
-def weekly_panel(clean: DataFrame, date_col: str = "ship_date") -> DataFrame:
-    """One row per Monday-start week and series with at least one line; no gap filling."""
+def weekly_panel(clean: DataFrame, date_col: str = "ship_date", *others: F.Column) -> DataFrame:
+    """One row per Monday-start week and series with at least one line, with the aggregates ``others``; no gap filling."""
     return (clean.groupBy(monday_on_or_before(F.col(date_col)).alias("week_start"), *SERIES_KEYS)
-            .agg(measure_sum("total_qty").alias("total_qty"), measure_sum("total_cbm").alias("total_cbm")))
+            .agg(measure_sum("total_qty").alias("total_qty"), measure_sum("total_cbm").alias("total_cbm"), *others))
 
 
 def weekly_contract(panel: DataFrame, week_col: str = "week_start") -> DataFrame:

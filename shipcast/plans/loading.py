@@ -80,24 +80,25 @@ def load_files(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
     version, batch = latest_published(spark, f"{store}/versions"), time.time_ns()
     folder = f"{store}/work/{batch}"
     week = monday_on_or_before(F.col("ship_date")).alias("week_start")
-    arrived = write_and_reload(spark, C.clean_lines(lines.join(files, "source_file", "left_semi")).select(week, "*"), f"{folder}/arrived")
-    touched = write_and_reload(spark, arrived.select("week_start").distinct(), f"{folder}/weeks")
-    merged = arrived.withColumn("known", F.lit(False))
+    merged = C.clean_lines(lines.join(files, "source_file", "left_semi")).select(week, "*", F.lit(False).alias("known"))
     if version:
-        merged = merged.unionByName(stored_table(spark, store, "lines", touched).withColumn("known", F.lit(True)))
+        arrived = write_and_reload(spark, merged, f"{folder}/arrived")
+        touched = write_and_reload(spark, arrived.select("week_start").distinct(), f"{folder}/weeks")
+        merged = arrived.unionByName(stored_table(spark, store, "lines", touched).withColumn("known", F.lit(True)))
+        merged = C.one_line_per_key(merged, C.numbered_files(merged), F.bool_or("known").alias("known"))
     seen = Observation("merged lines")
-    merged = C.one_line_per_key(merged, C.numbered_files(merged), F.bool_or("known").alias("known"))
     merged = write_and_reload(spark, merged.observe(seen, *C.row_rule_columns()), f"{folder}/merged")
     broken = {rule: n for rule, n in seen.get.items() if n}
     if broken:
         raise ValueError(f"clean contract broken: {broken}")
     keys = ["week_start", *SERIES_KEYS]
-    new = write_and_reload(spark, merged.where(~F.col("known")).groupBy(*keys).agg(F.count(F.lit(1)).alias("new_lines")), f"{folder}/new")
+    totals = write_and_reload(spark, R.weekly_panel(merged, "ship_date", F.count_if(~F.col("known")).alias("new_lines")), f"{folder}/totals")
+    new = totals.where("new_lines > 0")
     # Weeks in which nothing is new keep the totals they have.
     changed = new.select("week_start").distinct()
-    panel = write_and_reload(spark, R.weekly_panel(merged.join(changed, "week_start", "left_semi")), f"{folder}/panel")
+    panel = write_and_reload(spark, totals.drop("new_lines").join(changed, "week_start", "left_semi"), f"{folder}/panel")
     before = stored_table(spark, store, "panel", changed) if version else panel.limit(0)
-    changes = write_and_reload(spark, new.join(panel, keys).join(before.select(*keys, *[F.col(t).alias(f"old_{t}") for t in TOTALS]), keys, "left")
+    changes = write_and_reload(spark, new.join(before.select(*keys, *[F.col(t).alias(f"old_{t}") for t in TOTALS]), keys, "left")
                                .select(*keys, "new_lines", *[f"old_{t}" for t in TOTALS], *TOTALS), f"{folder}/changes")
     if panel.limit(1).count():
         R.validate_weekly(panel)

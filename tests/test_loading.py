@@ -62,3 +62,13 @@ def test_a_failed_load_leaves_the_store_as_it_was(spark, raw, tmp_path, monkeypa
             loading.load_files(spark, raw, store)
     assert rows(loading.stored_table(spark, store, "lines")) == before and loading.loaded_files(spark, store).count() == 1
     assert loading.load_files(spark, raw, store).count() == 2
+
+
+def test_the_first_load_groups_its_lines_once(spark, raw, tmp_path, monkeypatch):
+    calls, group = [], C.one_line_per_key
+    monkeypatch.setattr(C, "one_line_per_key", lambda *args: calls.append(args) or group(*args))
+    assert loading.load_files(spark, raw.where("source_file = 'a_2024.csv'"), str(tmp_path)).count() == 2
+    assert len(calls) == 1
+    # The stored lines are compared with those of later files.
+    assert loading.load_files(spark, raw.where("source_file = 'b_2023.csv'"), str(tmp_path)).count() == 1
+    assert len(calls) == 3
